@@ -21,6 +21,7 @@ from pyspark.sql import Window
 
 from candor.functions.columns import level_text, number_text
 from candor.operators.ranking import running_totals
+from candor.sources.storage import materialize
 
 DECILES = tuple(i / 10 for i in range(11))
 MAX_GRID_POINTS = 100_000
@@ -57,6 +58,7 @@ def quantile_grid(df: DataFrame, features, probs=DECILES, ranges: int = 64) -> D
         .groupBy("feature", "x")
         .agg(F.count(F.lit(1)).alias("cnt"))
     )
+    counts = materialize(counts)
     cum = running_totals(counts, ["feature"], "x", ["cnt"], ranges=ranges)
     cum = cum.withColumn("cum_before", F.col("cum_cnt") - F.col("cnt"))
     sizes = counts.groupBy("feature").agg(F.sum("cnt").alias("n"))

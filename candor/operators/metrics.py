@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candor.operators.ranking import running_totals
+from candor.sources.storage import materialize
 
 CLIP = 1e-15
 SCORE_DECIMALS = 9
@@ -35,14 +36,25 @@ def _labelled(scored: DataFrame, group: str, label: str, p: str) -> DataFrame:
     )
 
 
-def _losses(lab: DataFrame) -> DataFrame:
+def _count_columns():
+    """Per-group-and-score sums: positives, negatives, squared error and log loss."""
     pc = F.least(F.greatest(F.col("_p"), F.lit(CLIP)), F.lit(1 - CLIP))
     ll = -(F.col("_y") * F.log(pc) + (F.lit(1.0) - F.col("_y")) * F.log(F.lit(1.0) - pc))
-    return lab.groupBy("_group").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum(F.when(F.col("_y") == 1, 1).otherwise(0)).cast("bigint").alias("positives"),
-        F.avg((F.col("_p") - F.col("_y")) ** 2).alias("mse"),
-        F.avg(ll).alias("logloss"),
+    return [
+        F.sum(F.when(F.col("_y") == 1, 1).otherwise(0)).alias("pos"),
+        F.sum(F.when(F.col("_y") == 1, 0).otherwise(1)).alias("neg"),
+        F.sum((F.col("_p") - F.col("_y")) ** 2).alias("se"),
+        F.sum(ll).alias("ll"),
+    ]
+
+
+def _losses(counts: DataFrame) -> DataFrame:
+    n = F.sum(F.col("pos") + F.col("neg"))
+    return counts.groupBy("_group").agg(
+        n.cast("bigint").alias("rows"),
+        F.sum("pos").cast("bigint").alias("positives"),
+        (F.sum("se") / n).alias("mse"),
+        (F.sum("ll") / n).alias("logloss"),
     )
 
 
@@ -57,14 +69,7 @@ def _ranking_from_counts(counts: DataFrame, ranges: int) -> DataFrame:
 
 
 def _score_counts(lab: DataFrame) -> DataFrame:
-    return (
-        lab.withColumn("_s", F.round("_p", SCORE_DECIMALS))
-        .groupBy("_group", "_s")
-        .agg(
-            F.sum(F.when(F.col("_y") == 1, 1).otherwise(0)).alias("pos"),
-            F.sum(F.when(F.col("_y") == 1, 0).otherwise(1)).alias("neg"),
-        )
-    )
+    return lab.withColumn("_s", F.round("_p", SCORE_DECIMALS)).groupBy("_group", "_s").agg(*_count_columns())
 
 
 def _binned_counts(lab: DataFrame, groups: list[str], bins: int, accuracy: int) -> DataFrame:
@@ -85,14 +90,11 @@ def _binned_counts(lab: DataFrame, groups: list[str], bins: int, accuracy: int)
         key = F.col("_b") * 2 + F.when(F.col("_p") == lower, 0).otherwise(1)
         parts.append(bucketed.withColumn("_s", key.cast("double")))
     if not parts:
-        return lab.limit(0).select("_group", F.lit(0.0).alias("_s"), F.lit(0).alias("pos"), F.lit(0).alias("neg"))
+        return lab.limit(0).groupBy("_group", F.lit(0.0).alias("_s")).agg(*_count_columns())
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.groupBy("_group", "_s").agg(
-        F.sum(F.when(F.col("_y") == 1, 1).otherwise(0)).alias("pos"),
-        F.sum(F.when(F.col("_y") == 1, 0).otherwise(1)).alias("neg"),
-    )
+    return out.groupBy("_group", "_s").agg(*_count_columns())
 
 
 def binary_metrics(
@@ -111,13 +113,14 @@ def binary_metrics(
     there is no positive. `groups` lists groups to report even when empty."""
     spark = scored.sparkSession
     lab = _labelled(scored, group, label, p)
-    losses = _losses(lab)
     if approx:
-        counts = _binned_counts(lab, list(groups or []), bins, accuracy)
+        lab = materialize(lab)
+        counts = materialize(_binned_counts(lab, list(groups or []), bins, accuracy))
         rank = _ranking_from_counts(counts, ranges=1)
     else:
-        rank = _ranking_from_counts(_score_counts(lab), ranges)
-    out = losses.join(rank, "_group", "left")
+        counts = materialize(_score_counts(lab))
+        rank = _ranking_from_counts(counts, ranges)
+    out = _losses(counts).join(rank, "_group", "left")
     if groups is not None:
         names = spark.createDataFrame([(g,) for g in groups], "_group string")
         out = names.join(out, "_group", "left")
@@ -143,7 +146,7 @@ def threshold_metrics(scored: DataFrame, label: str = "label", p: str = "p1", ra
     """One row per distinct rounded score t: confusion counts when s >= t predicts 1, with
     precision, recall (NULL without positives) and F1 (NULL when undefined)."""
     lab = _labelled(scored.withColumn("_one", F.lit("all")), "_one", label, p)
-    counts = _score_counts(lab)
+    counts = materialize(_score_counts(lab))
     cum = running_totals(counts, ["_group"], "_s", ["pos", "neg"], descending=True, ranges=ranges)
     totals = counts.groupBy("_group").agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     tp, fp = F.col("cum_pos"), F.col("cum_neg")

@@ -105,16 +105,17 @@ def labels(nodes: DataFrame, struct: DataFrame) -> DataFrame:
     return s.select("tree_id", "node_id", "parent_id", "depth", "order", label.alias("label"), edge.alias("edge"))
 
 
-def node_counts(spark, scorer, forest: Forest, rows: DataFrame, tree_ids) -> DataFrame:
-    """(tree_id, node_id, rows, sum_p1): rows reaching each node of the chosen trees, with
-    the full model's p1 summed. `scorer` routes the rows through every tree of `forest`."""
+def node_counts(spark, scorer, forest: Forest, rows: DataFrame, tree_ids, p_col: str | None = None) -> DataFrame:
+    """(tree_id, node_id, rows, sum_p1): rows reaching each node of the chosen trees, with a
+    score summed: the column `p_col` of `rows`, or by default the routed model's own p1.
+    `scorer` routes the rows through every tree of `forest`."""
     index = {tid: i for i, tid in enumerate(scorer.compiled.tree_ids)}
     picks = [index[t] for t in tree_ids]
     routed = scorer.with_leaves(rows)
     leaf_ids = F.array(*[F.element_at("leaves", i + 1) for i in picks])
     tree_lit = F.array(*[F.lit(t) for t in tree_ids])
     per_leaf = (
-        routed.select(F.posexplode(leaf_ids).alias("_k", "leaf_id"), sigmoid(F.col("margin")).alias("_p"))
+        routed.select(F.posexplode(leaf_ids).alias("_k", "leaf_id"), (sigmoid(F.col("margin")) if p_col is None else F.col(p_col)).alias("_p"))
         .select(F.element_at(tree_lit, F.col("_k") + 1).alias("tree_id"), "leaf_id", "_p")
         .groupBy("tree_id", "leaf_id")
         .agg(F.count(F.lit(1)).alias("rows"), F.sum("_p").alias("sum_p1"))

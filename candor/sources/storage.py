@@ -75,3 +75,14 @@ def upsert(spark: SparkSession, path: str, new, key: str, order: str):
     target = posixpath.join(path, f"version={(versions[-1] + 1) if versions else 0}")
     merged.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
+
+
+def materialize(df):
+    """Compute `df` once and cut its lineage, for a result read several times: a reliable
+    checkpoint in the shared checkpoint folder (it survives the loss of executors)."""
+    if df.sparkSession.sparkContext.getCheckpointDir() is None:
+        root = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if not root:
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder")
+        df.sparkSession.sparkContext.setCheckpointDir(root)
+    return df.checkpoint(eager=True)
