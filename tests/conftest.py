@@ -1,3 +1,5 @@
+import os, sys
+sys.path.insert(0, os.path.dirname(__file__))
 import os
 import tempfile
 
