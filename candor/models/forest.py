@@ -225,6 +225,21 @@ class CompiledForest:
             for f in set(feat[ti][feat[ti] >= 0].tolist()):
                 uses[f, ti] = True
         self.uses = uses
+        flat = np.arange(T * M).reshape(T, M)
+        num = (feat >= 0) & ~iscat
+        cat = iscat
+        self.num_idx = flat[num]
+        self.num_feat, self.num_thr = feat[num], thr[num]
+        self.num_incl, self.num_nal = incl[num], nal[num]
+        self.cat_idx = flat[cat]
+        self.cat_feat, self.cat_nal = feat[cat], nal[cat]
+        self.bit_levels = V <= 62
+        if self.bit_levels:
+            weights = np.left_shift(np.int64(1), np.arange(V, dtype=np.int64))
+            self.cat_lbits = (lmask[cat] * weights).sum(axis=1).astype(np.int64)
+            self.cat_rbits = (rmask[cat] * weights).sum(axis=1).astype(np.int64)
+        else:
+            self.cat_lmask, self.cat_rmask = lmask[cat], rmask[cat]
         self._shap = None
 
     # ---- input encoding -------------------------------------------------------------
@@ -279,39 +294,54 @@ class CompiledForest:
         return max(64, _CHUNK_CELLS // max(1, self.T * self.M))
 
     def go_left(self, X: np.ndarray, trees=None) -> np.ndarray:
-        """Boolean (rows, trees, nodes): whether each row goes left at each node."""
-        tsel = slice(None) if trees is None else trees
-        feat = self.feat_safe[tsel]
-        x = X[:, feat]
-        nan = np.isnan(x)
-        thr = self.thr[tsel]
-        with np.errstate(invalid="ignore"):
-            num_left = np.where(self.incl[tsel], x <= thr, x < thr)
-        nal = self.nal[tsel]
-        iscat = self.iscat[tsel]
-        gl = np.where(nan, nal, num_left)
-        if iscat.any():
-            code = np.where(nan | (x < 0), 0, x).astype(np.int64)
-            code = np.minimum(code, self.V - 1)
-            tt = np.arange(feat.shape[0])[:, None]
-            mm = np.arange(self.M)[None, :]
-            lm = self.lmask[tsel][tt, mm, code]
-            rm = self.rmask[tsel][tt, mm, code]
-            known = ~nan & (x >= 0) & (lm | rm)
-            gl = np.where(iscat, np.where(known, lm, nal), gl)
-        return gl
-
-    def route(self, gl: np.ndarray, trees=None) -> np.ndarray:
-        """Leaf slot reached in each tree, (rows, trees)."""
-        n, t = gl.shape[0], gl.shape[1]
-        left = self.left if trees is None else self.left[trees]
-        right = self.right if trees is None else self.right[trees]
+        """Boolean (rows, trees, nodes): whether each row goes left at each split node (leaf
+        slots are False). Only real split nodes are evaluated; a categorical split tests
+        the row's level code against bit masks of its left and right level sets."""
+        n = X.shape[0]
+        gl = np.zeros((n, self.T * self.M), dtype=bool)
+        if len(self.num_idx):
+            x = X[:, self.num_feat]
+            with np.errstate(invalid="ignore"):
+                lt = np.where(self.num_incl, x <= self.num_thr, x < self.num_thr)
+            gl[:, self.num_idx] = np.where(np.isnan(x), self.num_nal, lt)
+        if len(self.cat_idx):
+            x = X[:, self.cat_feat]
+            missing = np.isnan(x) | (x < 0)
+            if self.bit_levels:
+                code = np.where(missing, 63, x).astype(np.int64)
+                lb = np.right_shift(self.cat_lbits, code) & 1
+                rb = np.right_shift(self.cat_rbits, code) & 1
+                gl[:, self.cat_idx] = np.where(lb == 1, True, np.where(rb == 1, False, self.cat_nal))
+            else:
+                code = np.where(missing, 0, x).astype(np.int64)
+                rows = np.arange(len(self.cat_idx))[None, :]
+                lm = self.cat_lmask[rows, code] & ~missing
+                rm = self.cat_rmask[rows, code] & ~missing
+                gl[:, self.cat_idx] = np.where(lm, True, np.where(rm, False, self.cat_nal))
+        gl = gl.reshape(n, self.T, self.M)
+        return gl if trees is None else gl[:, trees]
+
+    def route(self, gl: np.ndarray, trees=None, forced=None) -> np.ndarray:
+        """Leaf slot reached in each chosen tree, (rows, trees). `gl` covers all trees;
+        `forced` = (mask, directions), both (chosen trees, nodes), overrides the direction
+        at some nodes for every row. Walks by flat gathers along each row's path only."""
+        n = gl.shape[0]
+        tsel = np.arange(self.T) if trees is None else np.asarray(trees)
+        t = len(tsel)
+        flat = gl.reshape(-1)
+        row_base = (np.arange(n)[:, None] * self.T + tsel[None, :]) * self.M
+        tree_base = (np.arange(t) * self.M)[None, :]
+        left = self.left[tsel].reshape(-1)
+        right = self.right[tsel].reshape(-1)
+        if forced is not None:
+            fmask, fdir = forced[0].reshape(-1), forced[1].reshape(-1)
         node = np.zeros((n, t), dtype=np.int64)
-        ri = np.arange(n)[:, None]
-        ti = np.arange(t)[None, :]
         for _ in range(self.depth):
-            g = gl[ri, ti, node]
-            node = np.where(g, left[ti, node], right[ti, node])
+            g = flat[row_base + node]
+            lin = tree_base + node
+            if forced is not None:
+                g = np.where(fmask[lin], fdir[lin], g)
+            node = np.where(g, left[lin], right[lin])
         return node
 
     def leaf_values(self, leaf: np.ndarray, trees=None) -> np.ndarray:
@@ -350,29 +380,34 @@ class CompiledForest:
     def perturbed_margins(self, X: np.ndarray, settings) -> np.ndarray:
         """Margins with features forced to fixed values, (rows, settings). Each setting is a
         dict {feature: encoded value}; only the trees that split on those features are
-        routed again, since the others do not change."""
+        routed again, since the others do not change, and at their nodes on the forced
+        features the direction is the same for every row."""
         S = len(settings)
         out = np.zeros((X.shape[0], S))
         plans = []
+        probe = np.zeros((1, len(self.features)))
         for setting in settings:
             fids = [self.fidx[f] for f in setting]
             trees = np.nonzero(self.uses[fids].any(axis=0))[0] if fids else np.array([], dtype=np.int64)
-            plans.append((setting, fids, trees))
+            if len(trees) == 0:
+                plans.append((trees, None, None))
+                continue
+            xs = probe.copy()
+            for f, v in setting.items():
+                xs[0, self.fidx[f]] = v
+            const = self.go_left(xs, trees)[0]
+            on_f = np.isin(self.feat[trees], fids)
+            plans.append((trees, on_f, const))
         for s, x in self._chunks(X):
             gl = self.go_left(x)
             vals = self.leaf_values(self.route(gl))
             base = vals.sum(axis=1)
-            for k, (setting, fids, trees) in enumerate(plans):
-                if len(trees) == 0:
+            for k, (trees, on_f, const) in enumerate(plans):
+                if on_f is None:
                     out[s : s + len(x), k] = base
                     continue
-                xs = x[:1].copy()
-                for f, v in setting.items():
-                    xs[0, self.fidx[f]] = v
-                const = self.go_left(xs, trees)[0]
-                on_f = np.isin(self.feat[trees], fids)
-                gls = np.where(on_f[None], const[None], gl[:, trees])
-                new = self.leaf_values(self.route(gls, trees), trees).sum(axis=1)
+                leaf = self.route(gl, trees, forced=(on_f, const))
+                new = self.leaf_values(leaf, trees).sum(axis=1)
                 out[s : s + len(x), k] = base - vals[:, trees].sum(axis=1) + new
         return out
 
@@ -387,16 +422,19 @@ class CompiledForest:
         tab = self.shap_tables()
         F = len(self.features)
         out = np.zeros((X.shape[0], F))
-        step = max(16, _CHUNK_CELLS // max(1, tab.L * tab.D * tab.C + self.T * self.M))
+        step = max(16, _CHUNK_CELLS // max(1, tab.L * (tab.P + 2 * tab.D) + self.T * self.M))
         for s in range(0, X.shape[0], step):
             x = X[s : s + step]
             n = len(x)
             gl = self.go_left(x).reshape(n, self.T * self.M)
             gl = np.concatenate([gl, np.ones((n, 1), dtype=bool)], axis=1)
-            ok = gl[:, tab.cond_slot] == tab.cond_dir  # (n, L, D, C)
-            o = ok.all(axis=3)
-            pattern = (o * tab.bits).sum(axis=2)  # (n, L)
-            contrib = tab.phi[np.arange(tab.L)[None, :], pattern]  # (n, L, D)
+            ok = gl[:, tab.step_slot] == tab.step_dir  # (n, L, P)
+            o = np.ones((n, tab.L, tab.D), dtype=bool)
+            leaves = np.arange(tab.L)
+            for p in range(tab.P):
+                o[:, leaves, tab.step_k[:, p]] &= ok[:, :, p]
+            pattern = ((o & tab.valid) * tab.bits).sum(axis=2)  # (n, L)
+            contrib = tab.phi[leaves[None, :], pattern]  # (n, L, D)
             out[s : s + n] = (contrib.reshape(n, tab.L * tab.D) @ tab.onehot)[:, :F]
         return out
 
@@ -457,10 +495,24 @@ class _ShapTables:
                     onehot[li * D + k, F] = 1.0
             if d:
                 phi[li, : 1 << d, :d] = _leaf_table(v, np.array([p[1] for p in path]))
-        self.L, self.D, self.C = L, D, C
-        self.cond_slot, self.cond_dir = cond_slot, cond_dir
+        P = max([sum(len(c) for _, _, c in p) for _, p in leaves] + [1])
+        step_slot = np.full((L, P), pad, dtype=np.int64)
+        step_dir = np.ones((L, P), dtype=bool)
+        step_k = np.zeros((L, P), dtype=np.int64)
+        valid = np.zeros((L, D), dtype=bool)
+        for li, (_v, path) in enumerate(leaves):
+            j = 0
+            for k, (_fi, _z, conds) in enumerate(path):
+                valid[li, k] = True
+                for flat, went_left in conds:
+                    step_slot[li, j], step_dir[li, j], step_k[li, j] = flat, went_left, k
+                    j += 1
+        self.L, self.D, self.C, self.P = L, D, C, P
+        self.step_slot, self.step_dir, self.step_k = step_slot, step_dir, step_k
+        self.valid = valid[None, :, :]
         self.phi, self.onehot = phi, onehot
         self.bits = (1 << np.arange(D))[None, None, :]
+        del cond_slot, cond_dir
         self.bias = float(bias)
 
     @staticmethod
