@@ -16,7 +16,7 @@ from compare import rows_of
 @pytest.fixture(scope="module")
 def feed(spark, small_dir):
     """The application table cut into four files by request_id hash, plus a fifth file that
-    repeats rows already sent (re-sends with a later received_at)."""
+    repeats rows already sent. The re-sends (a later received_at) are made up for the test."""
     folder = tempfile.mkdtemp(prefix="feed-", dir="/tmp")
     apps = read_applications(spark, small_dir)
     parts = [apps.where(F.abs(F.hash("request_id")) % 4 == k) for k in range(4)]
