@@ -54,7 +54,7 @@ class Node:
 
     @property
     def is_leaf(self) -> bool:
-        return self.left_id is None
+        return self.left_id is None or self.right_id is None
 
     @property
     def is_categorical(self) -> bool:
@@ -91,15 +91,20 @@ class Forest:
             self.trees.setdefault(n.tree_id, {})[n.node_id] = n
         self.tree_ids = sorted(self.trees)
         for tid in self.tree_ids:
-            if 0 not in self.trees[tid]:
+            tree = self.trees[tid]
+            if 0 not in tree:
                 raise ValueError(f"tree {tid} has no root node 0")
+            for nid, n in list(tree.items()):
+                if not n.is_leaf and (n.left_id not in tree or n.right_id not in tree):
+                    tree[nid] = Node(**{**n.__dict__, "left_id": None, "right_id": None})
         kinds: dict[str, str] = {}
         for n in self.nodes():
-            if n.is_leaf:
+            if n.is_leaf or n.feature is None:
                 continue
-            kind = "categorical" if n.is_categorical else "numeric"
-            if kinds.setdefault(n.feature, kind) != kind:
-                raise ValueError(f"feature {n.feature} is split both as a category and a number")
+            if n.threshold is not None:
+                kinds[n.feature] = "numeric"
+            elif n.left_levels or n.right_levels:
+                kinds.setdefault(n.feature, "categorical")
         self.kinds = kinds
 
     @classmethod
@@ -120,7 +125,7 @@ class Forest:
 
     @property
     def used_features(self) -> list[str]:
-        return sorted(self.kinds)
+        return sorted({n.feature for n in self.nodes() if not n.is_leaf and n.feature is not None})
 
     def walk(self, tree_id: int):
         """Nodes of a tree depth first, left before right, with parent id and depth."""
@@ -164,6 +169,7 @@ class CompiledForest:
 
     def __init__(self, forest: Forest, features: list[str], kinds: dict):
         missing = [f for f in forest.used_features if f not in features]
+        self.nan_col = len(features)  # an always-NULL input for splits that name no feature
         if missing:
             raise ValueError(f"split features not among the input columns: {missing}")
         self.features = features
@@ -201,13 +207,17 @@ class CompiledForest:
                     continue
                 if n.left_id not in tree or n.right_id not in tree:
                     raise ValueError(f"tree {tid} node {n.node_id} points to a missing child")
-                feat[ti, s] = self.fidx[n.feature]
+                feat[ti, s] = self.fidx[n.feature] if n.feature is not None else self.nan_col
                 nal[ti, s] = n.na_left
                 left[ti, s] = self.slot_of[ti][n.left_id]
                 right[ti, s] = self.slot_of[ti][n.right_id]
+                if n.feature is None:
+                    continue
                 if n.is_categorical:
                     iscat[ti, s] = True
-                    codes = {lv: i for i, lv in enumerate(self.vocab[n.feature])}
+                    if self.kinds.get(n.feature) != "categorical":
+                        continue  # a level test on a numeric input: no level matches
+                    codes = {lv: i for i, lv in enumerate(self.vocab.get(n.feature, []))}
                     for lv in n.left_levels:
                         lmask[ti, s, codes[lv]] = True
                     for lv in n.right_levels:
@@ -220,7 +230,7 @@ class CompiledForest:
         self.left, self.right, self.value, self.cover = left, right, value, cover
         self.lmask, self.rmask = lmask, rmask
         self.feat_safe = np.where(feat >= 0, feat, 0)
-        uses = np.zeros((len(features), T), dtype=bool)
+        uses = np.zeros((len(features) + 1, T), dtype=bool)
         for ti in range(T):
             for f in set(feat[ti][feat[ti] >= 0].tolist()):
                 uses[f, ti] = True
@@ -247,13 +257,14 @@ class CompiledForest:
         """Feature matrix of a batch: numbers as float64 with NaN for NULL; categories as
         their level code, NaN for NULL and -1 for a level no split knows."""
         n = batch.num_rows
-        X = np.zeros((n, len(self.features)))
+        X = np.zeros((n, len(self.features) + 1))
+        X[:, self.nan_col] = np.nan
         names = batch.schema.names
         for f, i in self.fidx.items():
             if f not in names:
                 raise ValueError(f"input has no column {f}")
             col = batch.column(names.index(f))
-            if self.kinds.get(f) == "categorical" or f in self.vocab:
+            if self.kinds.get(f) == "categorical":
                 X[:, i] = self._encode_levels(f, col)
             else:
                 X[:, i] = pc.cast(col, pa.float64()).fill_null(np.nan).to_numpy(zero_copy_only=False)
@@ -283,7 +294,7 @@ class CompiledForest:
         """Encode one grid value (level text or number) as the evaluator sees it."""
         if value is None:
             return np.nan
-        if feature in self.vocab or self.kinds.get(feature) == "categorical":
+        if self.kinds.get(feature) == "categorical":
             vocab = self.vocab.get(feature, [])
             text = value if isinstance(value, str) else _number_level(value)
             return float(vocab.index(text)) if text in vocab else -1.0
@@ -306,7 +317,7 @@ class CompiledForest:
             gl[:, self.num_idx] = np.where(np.isnan(x), self.num_nal, lt)
         if len(self.cat_idx):
             x = X[:, self.cat_feat]
-            missing = np.isnan(x) | (x < 0)
+            missing = np.isnan(x) | (x < 0) | (x >= self.V)
             if self.bit_levels:
                 code = np.where(missing, 63, x).astype(np.int64)
                 lb = np.right_shift(self.cat_lbits, code) & 1
@@ -385,7 +396,8 @@ class CompiledForest:
         S = len(settings)
         out = np.zeros((X.shape[0], S))
         plans = []
-        probe = np.zeros((1, len(self.features)))
+        probe = np.zeros((1, len(self.features) + 1))
+        probe[0, self.nan_col] = np.nan
         for setting in settings:
             fids = [self.fidx[f] for f in setting]
             trees = np.nonzero(self.uses[fids].any(axis=0))[0] if fids else np.array([], dtype=np.int64)
@@ -458,12 +470,16 @@ class _ShapTables:
                 f = cf.feat[ti, slot]
                 if f < 0:
                     groups: dict[int, list] = {}
+                    scale = 1.0
                     for fi, z, cond in path:
+                        if fi < 0:
+                            scale *= z
+                            continue
                         g = groups.setdefault(fi, [1.0, []])
                         g[0] *= z
                         g[1].append(cond)
                     feats = list(groups.items())
-                    v = cf.value[ti, slot]
+                    v = cf.value[ti, slot] * scale
                     bias += v * math.prod(g[0] for _, g in feats)
                     leaves.append((v, [(fi, g[0], g[1]) for fi, g in feats]))
                     continue
@@ -471,7 +487,10 @@ class _ShapTables:
                 for child, went_left in ((cf.left[ti, slot], True), (cf.right[ti, slot], False)):
                     cc = self._cover(cf, ti, child)
                     z = cc / cover if cover > 0 else 0.0
-                    stack.append((child, path + [(int(f), z, (ti * cf.M + slot, went_left))]))
+                    if f == cf.nan_col:  # a split on no feature: both children, by cover
+                        stack.append((child, path + [(-1, z, None)]))
+                    else:
+                        stack.append((child, path + [(int(f), z, (ti * cf.M + slot, went_left))]))
         L = max(1, len(leaves))
         D = max([len(p) for _, p in leaves] + [1])
         C = max([len(c) for _, p in leaves for _, _, c in p] + [1])
