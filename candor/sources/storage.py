@@ -1,13 +1,15 @@
 """The shared folder where jobs write their tables and stream checkpoints.
 
 On a cluster this must be storage every executor can reach, so it comes from the session's
-`spark.checkpoint.dir` (or the SparkContext's checkpoint directory); there is no fallback to
-a machine-local folder.
+`spark.checkpoint.dir` (or the SparkContext's checkpoint directory). Only a session whose master
+is `local`, where driver and executors are one process, gets a temporary folder when none is set.
 """
 
 from __future__ import annotations
 
 import posixpath
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,6 +19,9 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "set spark.checkpoint.dir to a shared folder: written tables and stream "
@@ -36,6 +41,14 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
     return posixpath.join(shared_root(spark), "candor", *parts, uuid.uuid4().hex)
 
 
+def stored(df, *parts: str):
+    """Write `df` to a new Parquet table in the shared folder and return that table: a result
+    that several later steps read is computed once and survives the loss of executors."""
+    path = fresh_path(df.sparkSession, *parts)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _versions(spark: SparkSession, path: str) -> list[int]:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -81,8 +94,5 @@ def materialize(df):
     """Compute `df` once and cut its lineage, for a result read several times: a reliable
     checkpoint in the shared checkpoint folder (it survives the loss of executors)."""
     if df.sparkSession.sparkContext.getCheckpointDir() is None:
-        root = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if not root:
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder")
-        df.sparkSession.sparkContext.setCheckpointDir(root)
+        df.sparkSession.sparkContext.setCheckpointDir(shared_root(df.sparkSession))
     return df.checkpoint(eager=True)
