@@ -1,10 +1,11 @@
-"""Make this package importable in Spark's Python workers, wherever the driver found it."""
+"""Make the library importable in Spark's Python workers, wherever the driver found it."""
 
 from __future__ import annotations
 
 import os
 import tempfile
 import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -12,17 +13,14 @@ _shipped: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Send the modules of `candor.llm` to the executors, once for each application. Workers
-    then import them by name, so vocabularies stay loaded from one task to the next."""
+    """Send the library's modules to the executors, once for each application. Workers then import them by name, so vocabularies stay loaded from one task to the next."""
     context = spark.sparkContext
     if context.applicationId in _shipped:
         return
-    here = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(tempfile.mkdtemp(prefix="candor-"), "candor_llm.zip")
+    library = Path(__file__).resolve().parents[1]
+    target = os.path.join(tempfile.mkdtemp(prefix="candor-"), "candor.zip")
     with zipfile.ZipFile(target, "w") as archive:
-        archive.writestr("candor/__init__.py", "")
-        for name in sorted(os.listdir(here)):
-            if name.endswith(".py"):
-                archive.write(os.path.join(here, name), f"candor/llm/{name}")
+        for module in sorted(library.rglob("*.py")):
+            archive.write(module, module.relative_to(library.parent))
     context.addPyFile(target)
     _shipped.add(context.applicationId)
