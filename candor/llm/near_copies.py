@@ -17,6 +17,7 @@ Documents that meet in a table are only candidates; links are confirmed on the f
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -121,26 +122,31 @@ def _possible(size_a, parity_a, size_b, parity_b, similarity: float) -> np.ndarr
 
 
 def _rivals(similarity: float):
-    """Over rows sorted by key: pairs of one cell whose groups differ and that may be similar."""
+    """Over rows sorted by key: pairs of one cell whose groups differ and that may be similar. A pair
+    that meets in several cells is returned by the first of them only."""
 
-    def pairs_of(nodes, groups, sizes, parities) -> Iterator[np.ndarray]:
+    def pairs_of(keys, nodes, groups, sizes, parities, left, right) -> Iterator[np.ndarray]:
         for i in range(len(nodes) - 1):
             rest = i + 1 + np.flatnonzero(groups[i + 1 :] != groups[i])
             rest = rest[_possible(sizes[i], parities[i], sizes[rest], parities[rest], similarity)]
+            first = left[i][(left[rest] == left[i]).argmax(axis=1)] ^ right[i][(right[rest] == right[i]).argmax(axis=1)]
+            rest = rest[first == keys[i]]
             yield np.column_stack([np.minimum(nodes[i], nodes[rest]), np.maximum(nodes[i], nodes[rest])])
 
     def rivals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = None
-        for batch in [*batches, None]:
+        for batch in chain(batches, [None]):
             if batch is not None:
+                if not batch.num_rows:
+                    continue
                 rows = [batch.column(c).to_numpy() for c in ("key", "node", "label", "size")]
-                rows.append(batch.column("parity").flatten().to_numpy().view(np.uint64).reshape(-1, PARITY_WORDS))
+                rows += [batch.column(c).flatten().to_numpy().reshape(batch.num_rows, -1) for c in ("parity", "left", "right")]
                 waiting = rows if waiting is None else [np.concatenate(x) for x in zip(waiting, rows)]
             if waiting is None or not len(waiting[0]):
                 continue
             keys = waiting[0]
             bounds = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1], batch is None])
-            found = [p for lo, hi in zip(bounds[:-1], bounds[1:]) for p in pairs_of(*(x[lo:hi] for x in waiting[1:]))]
+            found = [p for lo, hi in zip(bounds[:-1], bounds[1:]) for p in pairs_of(*(x[lo:hi] for x in waiting))]
             waiting = [x[bounds[-1] :] for x in waiting]
             if found:
                 pairs = np.unique(np.concatenate(found), axis=0)
@@ -205,7 +211,7 @@ def near_copy_groups(docs: DataFrame, words: int = 5, similarity: float = 0.8) -
 
     cells = (nodes.select("node", "right", F.explode("left").alias("l"))
              .select("node", "l", F.explode("right").alias("r"))
-             .select(F.xxhash64("l", "r").alias("key"), "node"))
+             .select(F.col("l").bitwiseXOR(F.col("r")).alias("key"), "node"))
     met = stored(cells.repartition("key").sortWithinPartitions("key", "node")
                  .mapInArrow(_stars, "key long, hub long, node long"), "near_copies")
 
@@ -224,9 +230,9 @@ def near_copy_groups(docs: DataFrame, words: int = 5, similarity: float = 0.8) -
 
     placed = members.join(labels, "node", "left").select("key", "node", F.coalesce("label", "node").alias("label"))
     split = placed.groupBy("key").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x <> y").select("key")
-    rivals = (placed.join(split, "key", "left_semi").join(bounds, "node")
+    rivals = (placed.join(split, "key", "left_semi").join(nodes.select("node", "size", "parity", "left", "right"), "node")
               .repartition("key").sortWithinPartitions("key")
-              .mapInArrow(_rivals(similarity), "a long, b long").distinct())
+              .mapInArrow(_rivals(similarity), "a long, b long"))
     more = stored(_links(rivals, sets, similarity), "near_copies")
     labels = connected_components(links.unionByName(more))
 

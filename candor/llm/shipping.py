@@ -13,7 +13,8 @@ _shipped: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Send the library's modules to the executors, once for each application. Workers then import them by name, so vocabularies stay loaded from one task to the next."""
+    """Send the library's modules to the executors, once for each application. Workers then import
+    them by name, so vocabularies stay loaded from one task to the next."""
     context = spark.sparkContext
     if context.applicationId in _shipped:
         return
