@@ -41,7 +41,7 @@ def level_grid(df: DataFrame, features) -> DataFrame:
         .groupBy("feature", "x")
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    order = Window.partitionBy("feature").orderBy(F.col("x").cast("double").asc_nulls_last(), F.col("x"))
+    order = Window.partitionBy("feature").orderBy(F.col("x").try_cast("double").asc_nulls_last(), F.col("x"))
     return levels.select(
         "feature",
         (F.row_number().over(order) - 1).cast("int").alias("grid_pos"),

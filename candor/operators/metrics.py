@@ -61,10 +61,11 @@ def _losses(counts: DataFrame) -> DataFrame:
 def _ranking_from_counts(counts: DataFrame, ranges: int) -> DataFrame:
     """counts: (_group, _s, pos, neg) unique per (_group, _s) -> (_group, auc_num, ap_num)."""
     cum = running_totals(counts, ["_group"], "_s", ["pos", "neg"], descending=True, ranges=ranges)
+    pos, neg = F.col("pos").cast("double"), F.col("neg").cast("double")  # their products exceed a bigint
     above = F.col("cum_pos") - F.col("pos")
     return cum.groupBy("_group").agg(
-        F.sum(F.col("neg") * above + F.lit(0.5) * F.col("pos") * F.col("neg")).alias("auc_num"),
-        F.sum(F.col("pos") * F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg"))).alias("ap_num"),
+        F.sum(neg * above + F.lit(0.5) * pos * neg).alias("auc_num"),
+        F.sum(pos * F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg"))).alias("ap_num"),
     )
 
 
@@ -115,7 +116,8 @@ def binary_metrics(
     lab = _labelled(scored, group, label, p)
     if approx:
         lab = materialize(lab)
-        counts = materialize(_binned_counts(lab, list(groups or []), bins, accuracy))
+        names = groups if groups is not None else [r["_group"] for r in lab.select("_group").distinct().collect()]
+        counts = materialize(_binned_counts(lab, list(names), bins, accuracy))
         rank = _ranking_from_counts(counts, ranges=1)
     else:
         counts = materialize(_score_counts(lab))

@@ -27,7 +27,7 @@ def level_dictionary(train: DataFrame, features) -> DataFrame:
     counts = long.where(F.col("level").isNotNull()).groupBy("feature", "level").agg(
         F.count(F.lit(1)).alias("train_rows")
     )
-    order = Window.partitionBy("feature").orderBy(F.col("level").cast("double").asc_nulls_last(), F.col("level"))
+    order = Window.partitionBy("feature").orderBy(F.col("level").try_cast("double").asc_nulls_last(), F.col("level"))
     return counts.select(
         "feature",
         level_text(F.col("level")).alias("level"),

@@ -54,23 +54,12 @@ def _np_sigmoid(m: np.ndarray) -> np.ndarray:
 
 def _list_array(values: np.ndarray) -> pa.Array:
     n, k = values.shape
-    offsets = pa.array(np.arange(0, n * k + 1, k, dtype=np.int32))
+    offsets = pa.array(np.arange(n + 1, dtype=np.int32) * k)
     return pa.ListArray.from_arrays(offsets, pa.array(values.ravel(), pa.float64()))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give compute-heavy batch work at least one partition per core. A scan of many files
-    already has that many and is left alone; a small table read as one split is spread
-    round-robin so its Python work does not run in a single task."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def map_batches(df: DataFrame, new_fields: list, compute) -> DataFrame:
     """Append columns computed from each Arrow batch: compute(batch) -> list of arrays."""
-    df = spread(df)
     schema = StructType(df.schema.fields + new_fields)
     names = schema.names
 

@@ -13,7 +13,7 @@ from candor.operators.importance import coefficient_report, variable_importance
 from candor.operators.scoring import ForestScorer, LinearScorer
 from candor.plans.tables import test_table, train_split
 from candor.schema import CREDIT
-from candor.sources.storage import output_path
+from candor.sources.storage import stored
 from candor.sources.tables import read_coefficients, read_nodes
 
 KEY = CREDIT.key
@@ -62,7 +62,8 @@ def attach_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first six scored credit_test rows by ID."""
-    return gbm_predict(spark, data_dir).orderBy(KEY).limit(6)
+    first = test_table(spark, data_dir).orderBy(KEY).limit(6)
+    return _scored_columns(forest_scorer(spark, data_dir).with_scores(_model_input(first))).orderBy(KEY)
 
 
 # ---- grids --------------------------------------------------------------------------------
@@ -203,10 +204,7 @@ def glm_explain_test(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(None).cast("double").alias("stddev_p1"), F.lit(None).cast("double").alias("std_error"),
         F.lit(1).cast("bigint").alias("n"),
     )
-    pdp_path, ice_path = output_path(spark, "glm_pdp"), output_path(spark, "glm_ice")
-    pdp.write.mode("overwrite").parquet(pdp_path)
-    ice.write.mode("overwrite").parquet(ice_path)
-    return spark.read.parquet(pdp_path).unionByName(spark.read.parquet(ice_path))
+    return stored(pdp, "glm_pdp").unionByName(stored(ice, "glm_ice"))
 
 
 # ---- Shapley ------------------------------------------------------------------------------
@@ -263,7 +261,7 @@ def _segments(spark, data_dir, tree_ids=None):
 
 def tree_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every node of tree 0 with label, edge, rows reaching it and their mean p1."""
-    out = _segments(spark, data_dir, [0])
+    out = _segments(spark, data_dir, [0]).orderBy("order")
     return out.select("node_id", "parent_id", "depth", "label", "edge", "rows", "mean_p1")
 
 

@@ -3,7 +3,7 @@ code set per request."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candor.functions.columns import number_text, sigmoid
@@ -11,8 +11,8 @@ from candor.operators import shapley
 from candor.operators.requests import clean_channel, current_requests
 from candor.plans.explain import forest_scorer
 from candor.schema import CREDIT
-from candor.sources.storage import output_path, upsert
-from candor.sources.tables import read_applications
+from candor.sources.storage import source_path, stored, upsert
+from candor.sources.tables import read_applications, table_path
 
 REQUEST = "request_id"
 DECLINE_AT = 0.5
@@ -35,7 +35,7 @@ def score_applications_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every distinct request and upsert the scores into the output table by
     request_id, keeping each request's earliest received row; a rerun changes nothing."""
     scored = score_requests(requests(spark, data_dir), forest_scorer(spark, data_dir))
-    return upsert(spark, output_path(spark, "application_scores"), scored, REQUEST, "received_at")
+    return upsert(spark, source_path(spark, "application_scores", table_path(data_dir, "applications")), scored, REQUEST, "received_at")
 
 
 def request_contributions(reqs: DataFrame, scorer) -> DataFrame:
@@ -47,22 +47,20 @@ def application_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shapley contributions (and bias) of every distinct request; written as a table."""
     wide = request_contributions(requests(spark, data_dir), forest_scorer(spark, data_dir))
     long = shapley.contributions_long(wide, [REQUEST, CREDIT.key], CREDIT.features)
-    target = output_path(spark, "application_contributions")
-    long.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    return stored(long, "application_contributions")
 
 
 def declined_reasons(reqs: DataFrame, scorer, k: int = 3) -> DataFrame:
     """For each request with p1 >= 0.5, its top k features by contribution with the
     submitted value as text."""
     cols = [REQUEST, CREDIT.key, *CREDIT.features]
-    values = reqs.select(*cols, *[F.col(f).alias(f"_v_{f}") for f in CREDIT.features])
-    phi = scorer.with_contributions(values)
+    declined = scorer.with_margin(reqs.select(*cols)).where(sigmoid(F.col("margin")) >= F.lit(DECLINE_AT))
+    phi = scorer.with_contributions(declined.select(*cols, *[F.col(f).alias(f"_v_{f}") for f in CREDIT.features]))
     wide = phi.select(
         REQUEST, CREDIT.key, sigmoid(F.col("margin")).alias("p1"),
         *[F.col(f"phi_{f}").alias(f) for f in CREDIT.features],
         *[F.col(f"_v_{f}") for f in CREDIT.features],
-    ).where(F.col("p1") >= F.lit(DECLINE_AT))
+    )
     text = {f: number_text(F.col(f"_v_{f}").cast("double")) for f in CREDIT.features}
     return shapley.top_reasons(wide, [REQUEST, CREDIT.key, "p1"], CREDIT.features, k=k, value_text=text)
 
@@ -70,18 +68,17 @@ def declined_reasons(reqs: DataFrame, scorer, k: int = 3) -> DataFrame:
 def adverse_action_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top three reason codes of every declined request; written as a table."""
     reasons = declined_reasons(requests(spark, data_dir), forest_scorer(spark, data_dir))
-    target = output_path(spark, "adverse_action_reasons")
-    reasons.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    return stored(reasons, "adverse_action_reasons")
 
 
 def summarize_reasons(reasons: DataFrame) -> DataFrame:
-    """(feature, rank, requests, share, mean_contribution) over declined requests."""
-    declined = reasons.where(F.col("rank") == 1).agg(F.count(F.lit(1)).alias("_declined"))
+    """(feature, rank, requests, share, mean_contribution) over declined requests. Each of them has
+    one first reason, so the counts of rank 1 add up to the declined requests."""
+    every = Window.partitionBy(F.lit(0))
     return (
         reasons.groupBy("feature", "rank")
         .agg(F.count(F.lit(1)).alias("requests"), F.avg("contribution").alias("mean_contribution"))
-        .crossJoin(F.broadcast(declined))
+        .withColumn("_declined", F.sum(F.when(F.col("rank") == 1, F.col("requests"))).over(every))
         .select(
             "feature", "rank", F.col("requests").cast("bigint"),
             (F.col("requests") / F.col("_declined")).alias("share"), "mean_contribution",

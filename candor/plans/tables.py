@@ -9,7 +9,7 @@ from candor.functions.columns import row_total
 from candor.operators import prepare
 from candor.schema import BILL_AMOUNTS, CREDIT, CREDIT_SCHEMA
 from candor.sources.delimited import read_delimited, write_delimited
-from candor.sources.storage import fresh_path, output_path
+from candor.sources.storage import fresh_path, stored
 from candor.sources.tables import read_credit
 
 
@@ -90,7 +90,5 @@ def load_credit_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     cols = [*CREDIT_SCHEMA.names, "source", "split"]
     rows = train.select(*cols).unionByName(test.select(*cols))
     label = F.col(CREDIT.label)
-    rows.where(label.isNull()).write.mode("overwrite").parquet(output_path(spark, "credit_quarantine"))
-    target = output_path(spark, "credit_prepared")
-    rows.where(label.isNotNull()).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    stored(rows.where(label.isNull()), "credit_quarantine")
+    return stored(rows.where(label.isNotNull()), "credit_prepared")

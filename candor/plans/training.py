@@ -15,16 +15,14 @@ from candor.plans.evaluate import prefix_losses, stopping_point
 from candor.plans.explain import CURVE_FEATURE, _level_points, forest_scorer
 from candor.plans.tables import test_table, train_split
 from candor.schema import CREDIT
-from candor.sources.storage import materialize, output_path
+from candor.sources.storage import materialize, stored
 
 LABEL = CREDIT.label
 KEY = CREDIT.key
 
 
 def _write(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
-    path = output_path(spark, name)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return stored(df, name)
 
 
 def gbm_fit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ is `local`, where driver and executors are one process, gets a temporary folder
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 import re
 import tempfile
@@ -36,6 +37,11 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return posixpath.join(shared_root(spark), "candor", *parts)
 
 
+def source_path(spark: SparkSession, name: str, source: str) -> str:
+    """The same for an output that belongs to one input, so that two inputs never share it."""
+    return output_path(spark, name, hashlib.sha1(source.encode()).hexdigest()[:12])
+
+
 def fresh_path(spark: SparkSession, *parts: str) -> str:
     """A new, unused location under the shared folder, for one run's intermediate tables."""
     return posixpath.join(shared_root(spark), "candor", *parts, uuid.uuid4().hex)
@@ -49,6 +55,11 @@ def stored(df, *parts: str):
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
+
+
 def _versions(spark: SparkSession, path: str) -> list[int]:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -73,15 +84,17 @@ def read_current(spark: SparkSession, path: str):
 
 def upsert(spark: SparkSession, path: str, new, key: str, order: str):
     """Merge `new` into the table at `path` by `key`, keeping for each key the row with the
-    smallest `order`, and write the result as the next version (copy on write: readers of
+    smallest `order`, of equal ones that of `new`, and write the result as the next version (copy on write: readers of
     the previous version are never disturbed, and a failed write leaves no partial version).
     Returns the new version."""
     from pyspark.sql import functions as F
 
     current = read_current(spark, path)
-    merged = new if current is None else current.unionByName(new)
-    cols = [c for c in merged.columns if c != key]
-    merged = merged.groupBy(key).agg(F.min_by(F.struct(*cols), F.col(order)).alias("_r")).select(
+    merged = new.withColumn("_old", F.lit(0))
+    if current is not None:
+        merged = merged.unionByName(current.withColumn("_old", F.lit(1)))
+    cols = [c for c in new.columns if c != key]
+    merged = merged.groupBy(key).agg(F.min_by(F.struct(*cols), F.struct(order, "_old")).alias("_r")).select(
         key, *[F.col(f"_r.{c}").alias(c) for c in cols]
     )
     versions = _versions(spark, path)

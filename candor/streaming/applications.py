@@ -30,7 +30,7 @@ from candor.operators.requests import clean_channel, current_requests
 from candor.plans.explain import forest_scorer
 from candor.plans.requests import declined_reasons, score_requests
 from candor.schema import APPLICATION_SCHEMA, CREDIT
-from candor.sources.storage import output_path
+from candor.sources.storage import folder_exists, output_path
 from candor.sources.tables import table_path
 
 REQUEST = "request_id"
@@ -71,10 +71,9 @@ def write_batch(df: DataFrame, folder: str, batch_id: int, partition_by=None) ->
 def latest(spark: SparkSession, folder: str, keys, whole_set: bool = False) -> DataFrame | None:
     """The rows of each key from the latest batch that wrote it (all of that batch's rows of
     the key when `whole_set`)."""
-    try:
-        log = spark.read.parquet(folder)
-    except Exception:
+    if not folder_exists(spark, folder):
         return None
+    log = spark.read.parquet(folder)
     order = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
     rank = F.dense_rank() if whole_set else F.row_number()
     return log.withColumn("_rank", rank.over(order)).where(F.col("_rank") == 1).drop("_rank", "batch_id")
@@ -130,7 +129,10 @@ def stream_reasons(spark: SparkSession, source: str, folder: str, scorer, max_fi
     reasons = f"{folder}/reasons"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(declined_reasons(batch, scorer), reasons, batch_id)
+        # Requests without reasons get a row too: it takes the place of an earlier decline.
+        batch.persist()
+        write_batch(batch.select(REQUEST).join(declined_reasons(batch, scorer), REQUEST, "left"), reasons, batch_id)
+        batch.unpersist()
 
     run(request_stream(spark, source, max_files_per_trigger), sink, f"{folder}/checkpoint")
     out = latest(spark, reasons, [REQUEST], whole_set=True)
@@ -138,7 +140,7 @@ def stream_reasons(spark: SparkSession, source: str, folder: str, scorer, max_fi
         return spark.createDataFrame(
             [], "request_id bigint, ID bigint, p1 double, rank int, feature string, contribution double, value string"
         )
-    return out.select(REQUEST, CREDIT.key, "p1", "rank", "feature", "contribution", "value")
+    return out.where("rank is not null").select(REQUEST, CREDIT.key, "p1", "rank", "feature", "contribution", "value")
 
 
 def stream_hourly(spark: SparkSession, source: str, folder: str, scorer, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -157,25 +159,36 @@ def stream_hourly(spark: SparkSession, source: str, folder: str, scorer, max_fil
             F.coalesce(clean_channel(F.col("channel")), F.lit("unknown")).alias("channel"),
             sigmoid(F.col("margin")).alias("p1"),
         ).withColumn("day", F.floor(F.unix_seconds("hour_start") / 86400).cast("int"))
-        write_batch(rows, log, batch_id, partition_by=["day"])
-        touched = [r["day"] for r in spark.read.parquet(f"{log}/batch_id={batch_id}").select("day").distinct().collect()]
+        rows = rows.persist()
+        days = rows.select("day")
+        if folder_exists(spark, log):
+            days = days.union(spark.read.parquet(log).join(rows.select(REQUEST), REQUEST, "left_semi").select("day"))
+        touched = [r["day"] for r in days.distinct().collect()]
         if not touched:
+            rows.unpersist()
             return
-        current = spark.read.parquet(log).where(F.col("day").isin(touched))
+        write_batch(rows, log, batch_id, partition_by=["day"])
+        rows.unpersist()
+        # A re-send may have moved a request to another day, so its latest row is sought in all days.
+        every = spark.read.parquet(log)
+        here = every.where(F.col("day").isin(touched))
         order = Window.partitionBy(REQUEST).orderBy(F.col("batch_id").desc())
-        current = current.withColumn("_r", F.row_number().over(order)).where(F.col("_r") == 1)
+        current = every.join(here.select(REQUEST).distinct(), REQUEST, "left_semi")
+        current = current.withColumn("_r", F.row_number().over(order)).where((F.col("_r") == 1) & F.col("day").isin(touched))
         agg = current.groupBy("hour_start", "channel").agg(
             F.count(F.lit(1)).alias("requests"),
             F.avg("p1").alias("mean_p1"),
             F.count(F.when(F.col("p1") >= 0.5, 1)).alias("high_risk"),
         )
+        # Groups that lost their last request are written with none, to replace their earlier rows.
+        agg = here.select("hour_start", "channel").distinct().join(agg, ["hour_start", "channel"], "left").fillna(0, ["requests", "high_risk"])
         write_batch(agg, summary, batch_id)
 
     run(request_stream(spark, source, max_files_per_trigger), sink, f"{folder}/checkpoint")
     out = latest(spark, summary, ["hour_start", "channel"])
     if out is None:
         return spark.createDataFrame([], "hour_start timestamp, channel string, requests bigint, mean_p1 double, high_risk bigint")
-    return out.select("hour_start", "channel", F.col("requests").cast("bigint"), "mean_p1", F.col("high_risk").cast("bigint"))
+    return out.where("requests > 0").select("hour_start", "channel", F.col("requests").cast("bigint"), "mean_p1", F.col("high_risk").cast("bigint"))
 
 
 # ---- jobs over the project's folder of tables --------------------------------------------
