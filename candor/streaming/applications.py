@@ -30,7 +30,7 @@ from candor.operators.requests import clean_channel, current_requests
 from candor.plans.explain import forest_scorer
 from candor.plans.requests import declined_reasons, score_requests
 from candor.schema import APPLICATION_SCHEMA, CREDIT
-from candor.sources.storage import folder_exists, output_path
+from candor.sources.storage import folder_exists, materialize, output_path
 from candor.sources.tables import table_path
 
 REQUEST = "request_id"
@@ -129,10 +129,10 @@ def stream_reasons(spark: SparkSession, source: str, folder: str, scorer, max_fi
     reasons = f"{folder}/reasons"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        # Requests without reasons get a row too: it takes the place of an earlier decline.
-        batch.persist()
-        write_batch(batch.select(REQUEST).join(declined_reasons(batch, scorer), REQUEST, "left"), reasons, batch_id)
-        batch.unpersist()
+        # Every request gets a row without a rank too: it takes the place of an earlier decline.
+        batch = materialize(batch)
+        found = declined_reasons(batch, scorer)
+        write_batch(found.unionByName(batch.select(REQUEST), allowMissingColumns=True), reasons, batch_id)
 
     run(request_stream(spark, source, max_files_per_trigger), sink, f"{folder}/checkpoint")
     out = latest(spark, reasons, [REQUEST], whole_set=True)
@@ -159,16 +159,14 @@ def stream_hourly(spark: SparkSession, source: str, folder: str, scorer, max_fil
             F.coalesce(clean_channel(F.col("channel")), F.lit("unknown")).alias("channel"),
             sigmoid(F.col("margin")).alias("p1"),
         ).withColumn("day", F.floor(F.unix_seconds("hour_start") / 86400).cast("int"))
-        rows = rows.persist()
+        rows = materialize(rows)
         days = rows.select("day")
         if folder_exists(spark, log):
             days = days.union(spark.read.parquet(log).join(rows.select(REQUEST), REQUEST, "left_semi").select("day"))
         touched = [r["day"] for r in days.distinct().collect()]
         if not touched:
-            rows.unpersist()
             return
         write_batch(rows, log, batch_id, partition_by=["day"])
-        rows.unpersist()
         # A re-send may have moved a request to another day, so its latest row is sought in all days.
         every = spark.read.parquet(log)
         here = every.where(F.col("day").isin(touched))
