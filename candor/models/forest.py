@@ -25,6 +25,7 @@ rows, computed once per model (Yang 2021, Fast TreeSHAP).
 from __future__ import annotations
 
 import math
+from itertools import combinations
 from dataclasses import dataclass
 
 import numpy as np
@@ -429,12 +430,12 @@ class CompiledForest:
             self._shap = _ShapTables(self)
         return self._shap
 
-    def contributions(self, X: np.ndarray) -> np.ndarray:
-        """Shapley contributions, (rows, features); the bias is `shap_tables().bias`."""
+    def _leaf_patterns(self, X: np.ndarray, width: int):
+        """(start, end, pattern) for chunks of rows: which of a leaf's path features let the row pass,
+        as bits, (rows, leaves). `width` is the number of cells a caller needs per leaf."""
         tab = self.shap_tables()
-        F = len(self.features)
-        out = np.zeros((X.shape[0], F))
-        step = max(16, _CHUNK_CELLS // max(1, tab.L * (tab.P + 2 * tab.D) + self.T * self.M))
+        step = max(16, _CHUNK_CELLS // max(1, tab.L * (tab.P + tab.D + width) + self.T * self.M))
+        leaves = np.arange(tab.L)
         for s in range(0, X.shape[0], step):
             x = X[s : s + step]
             n = len(x)
@@ -442,14 +443,35 @@ class CompiledForest:
             gl = np.concatenate([gl, np.ones((n, 1), dtype=bool)], axis=1)
             ok = gl[:, tab.step_slot] == tab.step_dir  # (n, L, P)
             o = np.ones((n, tab.L, tab.D), dtype=bool)
-            leaves = np.arange(tab.L)
             for p in range(tab.P):
                 o[:, leaves, tab.step_k[:, p]] &= ok[:, :, p]
-            pattern = ((o & tab.valid) * tab.bits).sum(axis=2)  # (n, L)
-            contrib = tab.phi[leaves[None, :], pattern]  # (n, L, D)
-            out[s : s + n] = (contrib.reshape(n, tab.L * tab.D) @ tab.onehot)[:, :F]
+            yield s, s + n, ((o & tab.valid) * tab.bits).sum(axis=2)
+
+    def contributions(self, X: np.ndarray) -> np.ndarray:
+        """Shapley contributions, (rows, features); the bias is `shap_tables().bias`."""
+        tab = self.shap_tables()
+        F = len(self.features)
+        out = np.zeros((X.shape[0], F))
+        for s, e, pattern in self._leaf_patterns(X, tab.D):
+            contrib = tab.phi[np.arange(tab.L)[None, :], pattern]  # (n, L, D)
+            out[s:e] = (contrib.reshape(e - s, tab.L * tab.D) @ tab.onehot)[:, :F]
+        return out
+
+    def interactions(self, X: np.ndarray) -> np.ndarray:
+        """Shapley interactions, (rows, pairs of features in the order of `feature_pairs`)."""
+        tab = self.shap_tables()
+        values, places = tab.pair_tables(len(self.features))
+        width = values.shape[2]
+        out = np.zeros((X.shape[0], places.shape[1]))
+        for s, e, pattern in self._leaf_patterns(X, width):
+            found = values[np.arange(tab.L)[None, :], pattern]  # (n, L, pairs of a leaf)
+            out[s:e] = found.reshape(e - s, tab.L * width) @ places
         return out
 
+    @property
+    def feature_pairs(self) -> list[tuple[str, str]]:
+        return list(combinations(self.features, 2))
+
 
 def _number_level(v) -> str:
     if isinstance(v, float) and v.is_integer():
@@ -533,6 +555,21 @@ class _ShapTables:
         self.bits = (1 << np.arange(D))[None, None, :]
         del cond_slot, cond_dir
         self.bias = float(bias)
+        self.paths = leaves
+
+    def pair_tables(self, features: int) -> tuple[np.ndarray, np.ndarray]:
+        """Interactions of each leaf's pairs for every pattern, (L, 2^D, pairs of D), and the matrix
+        that adds them up by pair of features."""
+        number = {pair: k for k, pair in enumerate(combinations(range(features), 2))}
+        width = max(1, self.D * (self.D - 1) // 2)
+        values = np.zeros((self.L, 1 << self.D, width))
+        places = np.zeros((self.L * width, len(number)))
+        for li, (v, path) in enumerate(self.paths):
+            table = _leaf_pairs(v, np.array([z for _, z, _ in path]))
+            values[li, : table.shape[0], : table.shape[1]] = table
+            for q, (a, b) in enumerate(combinations([fi for fi, _, _ in path], 2)):
+                places[li * width + q, number[min(a, b), max(a, b)]] = 1.0
+        return values, places
 
     @staticmethod
     def _cover(cf, ti, slot):
@@ -553,3 +590,20 @@ def _leaf_table(v: float, z: np.ndarray) -> np.ndarray:
                     poly = np.convolve(poly, np.array([z[j], o[j]]))
             out[p, i] = v * (o[i] - z[i]) * float(np.dot(w[: len(poly)], poly))
     return out
+
+
+def _leaf_pairs(v: float, z: np.ndarray) -> np.ndarray:
+    """Interactions of one leaf's pairs of features for every pattern of o bits."""
+    d = len(z)
+    pairs = list(combinations(range(d), 2))
+    w = np.array([math.factorial(k) * math.factorial(d - k - 2) / math.factorial(d - 1) for k in range(d - 1)])
+    out = np.zeros((1 << d, len(pairs)))
+    for p in range(1 << d):
+        o = np.array([(p >> k) & 1 for k in range(d)], dtype=float)
+        for q, (a, b) in enumerate(pairs):
+            poly = np.array([1.0])
+            for j in range(d):
+                if j not in (a, b):
+                    poly = np.convolve(poly, np.array([z[j], o[j]]))
+            out[p, q] = v * (o[a] - z[a]) * (o[b] - z[b]) * float(np.dot(w, poly))
+    return out

@@ -34,25 +34,17 @@ def perturbed(df: DataFrame, scorer, settings, keep=()) -> DataFrame:
     return scorer.with_perturbed(df.select(*cols), settings)
 
 
-def mean_curves(scored: DataFrame, column: str = "p1s") -> DataFrame:
-    """(k, mean_p1, stddev_p1, std_error, n) over the per-row arrays."""
-    return (
-        scored.select(F.posexplode(column).alias("k", "p1"))
-        .groupBy("k")
-        .agg(
-            F.avg("p1").alias("mean_p1"),
-            F.stddev_samp("p1").alias("stddev_p1"),
-            F.count(F.lit(1)).alias("n"),
-        )
-        .withColumn("std_error", F.col("stddev_p1") / F.sqrt(F.col("n")))
-    )
+def mean_curves(df: DataFrame, scorer, settings) -> DataFrame:
+    """(k, mean_p1, stddev_p1, std_error, n): the mean probability under each setting."""
+    means = scorer.perturbed_means(df.select(*scorer.spec.features), settings)
+    return means.withColumn("std_error", F.col("stddev_p1") / F.sqrt(F.col("n")))
 
 
 def partial_dependence(df: DataFrame, scorer, points: list[GridPoint]) -> DataFrame:
     """(feature, grid_pos, value, value_num, mean_p1, stddev_p1, std_error, n), one row per
     grid point; points may cover several features."""
     spark = df.sparkSession
-    stats = mean_curves(perturbed(df, scorer, [{p.feature: p.value} for p in points]))
+    stats = mean_curves(df, scorer, [{p.feature: p.value} for p in points])
     return stats.join(F.broadcast(_points_df(spark, points)), "k").select(
         "feature", "grid_pos", "value", "value_num", "mean_p1", "stddev_p1", "std_error", F.col("n").cast("bigint")
     )
@@ -167,9 +159,11 @@ def two_way_dependence(df: DataFrame, scorer, first: list[GridPoint], second: li
     pairs = [(a, b) for a in first for b in second]
     settings = [{a.feature: a.value, b.feature: b.value} for a, b in pairs]
     settings += [{a.feature: a.value} for a in first] + [{b.feature: b.value} for b in second] + [{}]
-    stats = {r["k"]: (r["mean_p1"], r["n"]) for r in mean_curves(perturbed(df, scorer, settings)).collect()}
-    np_, nf, ns = len(pairs), len(first), len(second)
-    base = stats[np_ + nf + ns][0]
+    stats = {r["k"]: (r["mean_p1"], r["n"]) for r in mean_curves(df, scorer, settings).collect()}
+    if not stats:  # no rows to average over
+        pairs, stats = [], {len(settings) - 1: (None, 0)}
+    np_, nf = len(pairs), len(first)
+    base = stats[len(settings) - 1][0]
     rows = []
     for i, (a, b) in enumerate(pairs):
         mean, n = stats[i]

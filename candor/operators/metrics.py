@@ -10,8 +10,8 @@ score without a single-task window. From those:
 - average precision = sum over t, descending, of precision(>= t) * pos(t) / P;
 - confusion counts at every threshold t (predict 1 when s >= t).
 
-The approximate variant replaces distinct scores by about 2,000 ranges cut at sketch
-quantiles, with scores equal to a cut point kept apart, so each range holds a small share of
+The approximate variant replaces distinct scores by ranges cut at 1,000 sketch quantiles of all
+scores and 1,000 of the positives' scores, with scores equal to a cut point kept apart, so each range holds a small share of
 the rows and the table to rank has a bounded size.
 """
 
@@ -45,6 +45,7 @@ def _count_columns():
         F.sum(F.when(F.col("_y") == 1, 0).otherwise(1)).alias("neg"),
         F.sum((F.col("_p") - F.col("_y")) ** 2).alias("se"),
         F.sum(ll).alias("ll"),
+        F.sum("_p").alias("sp"),
     ]
 
 
@@ -55,6 +56,7 @@ def _losses(counts: DataFrame) -> DataFrame:
         F.sum("pos").cast("bigint").alias("positives"),
         (F.sum("se") / n).alias("mse"),
         (F.sum("ll") / n).alias("logloss"),
+        (F.sum("sp") / n).alias("mean_p1"),
     )
 
 
@@ -75,9 +77,11 @@ def _score_counts(lab: DataFrame) -> DataFrame:
 
 def _binned_counts(lab: DataFrame, groups: list[str], bins: int, accuracy: int) -> DataFrame:
     probs = [i / bins for i in range(1, bins)]
+    positives = F.when(F.col("_y") == 1, F.col("_p"))  # when they are few, their own scores decide the ranking
+    quantiles = [F.coalesce(F.percentile_approx(c, probs, accuracy), F.array().cast("array<double>")) for c in (F.col("_p"), positives)]
     cuts = {
-        r["_group"]: sorted(set(r["cuts"] or []))
-        for r in lab.groupBy("_group").agg(F.percentile_approx("_p", probs, accuracy).alias("cuts")).collect()
+        r["_group"]: sorted(set(r["cuts"]))
+        for r in lab.groupBy("_group").agg(F.concat(*quantiles).alias("cuts")).collect()
     }
     parts = []
     for g in groups:
@@ -110,7 +114,7 @@ def binary_metrics(
     accuracy: int = 20_000,
 ) -> DataFrame:
     """One row per group: rows (labelled), positives, mse, rmse, logloss, auc, gini,
-    average_precision. AUC and gini are NULL when a class is absent, average precision when
+    average_precision, mean_p1. AUC and gini are NULL when a class is absent, average precision when
     there is no positive. `groups` lists groups to report even when empty."""
     spark = scored.sparkSession
     lab = _labelled(scored, group, label, p)
@@ -141,13 +145,15 @@ def binary_metrics(
         auc.alias("auc"),
         (F.lit(2.0) * auc - F.lit(1.0)).alias("gini"),
         ap.alias("average_precision"),
+        "mean_p1",
     )
 
 
-def threshold_metrics(scored: DataFrame, label: str = "label", p: str = "p1", ranges: int = 64) -> DataFrame:
-    """One row per distinct rounded score t: confusion counts when s >= t predicts 1, with
-    precision, recall (NULL without positives) and F1 (NULL when undefined)."""
-    lab = _labelled(scored.withColumn("_one", F.lit("all")), "_one", label, p)
+def threshold_metrics(scored: DataFrame, label: str = "label", p: str = "p1", ranges: int = 64, by=()) -> DataFrame:
+    """One row per distinct rounded score t (of each group of the columns `by`): confusion counts
+    when s >= t predicts 1, with precision, recall (NULL without positives) and F1 (NULL when
+    undefined)."""
+    lab = _labelled(scored.withColumn("_one", F.struct(F.lit("all").alias("_all"), *by)), "_one", label, p)
     counts = materialize(_score_counts(lab))
     cum = running_totals(counts, ["_group"], "_s", ["pos", "neg"], descending=True, ranges=ranges)
     totals = counts.groupBy("_group").agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
@@ -156,6 +162,7 @@ def threshold_metrics(scored: DataFrame, label: str = "label", p: str = "p1", ra
     tn = F.col("N") - fp
     f1_den = F.lit(2) * tp + fp + fn
     return cum.join(F.broadcast(totals), "_group").select(
+        *[F.col(f"_group.{c}").alias(c) for c in by],
         F.col("_s").alias("threshold"),
         tp.cast("bigint").alias("tp"),
         fp.cast("bigint").alias("fp"),
@@ -167,6 +174,28 @@ def threshold_metrics(scored: DataFrame, label: str = "label", p: str = "p1", ra
     )
 
 
+def gains(scored: DataFrame, by, label: str = "label", p: str = "p1", ranges: int = 64) -> DataFrame:
+    """Per group of the columns `by` and score decile (1 has the highest scores; equal scores share
+    one): rows, defaults, min_score, mean_p1, default_rate, lift over the group's rate, the share of
+    positives captured down to this decile, and ks, that share less the one of negatives."""
+    lab = _labelled(scored.withColumn("_by", F.struct(*by)), "_by", label, p)
+    counts = materialize(_score_counts(lab))
+    cum = running_totals(counts, ["_group"], "_s", ["pos", "neg"], descending=True, ranges=ranges)
+    totals = counts.groupBy("_group").agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
+    decile = F.expr("1 + (10 * (cum_pos + cum_neg - pos - neg)) div (P + N)").cast("int")
+    n, defaults = F.sum(F.col("pos") + F.col("neg")), F.sum("pos")
+    deciles = cum.join(F.broadcast(totals), "_group").groupBy("_group", decile.alias("decile"), "P", "N").agg(
+        n.alias("rows"), defaults.alias("defaults"), F.min("_s").alias("min_score"), (F.sum("sp") / n).alias("mean_p1"),
+        (defaults / n).alias("default_rate"), F.max("cum_pos").alias("tp"), F.max("cum_neg").alias("fp"),
+    )
+    captured = F.try_divide("tp", "P")
+    return deciles.select(
+        *[F.col(f"_group.{c}").alias(c) for c in by], "decile", "rows", "defaults", "min_score", "mean_p1", "default_rate",
+        F.try_divide(F.col("default_rate"), F.col("P") / (F.col("P") + F.col("N"))).alias("lift"),
+        captured.alias("capture_rate"), (captured - F.try_divide("fp", "N")).alias("ks"),
+    )
+
+
 def best_threshold(thresholds: DataFrame) -> DataFrame:
     """The row with the largest F1, ties to the larger threshold; empty without any F1."""
     return (

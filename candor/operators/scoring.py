@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 import sys
 
@@ -71,6 +71,18 @@ def map_batches(df: DataFrame, new_fields: list, compute) -> DataFrame:
     return df.mapInArrow(run, schema)
 
 
+def batch_rows(df: DataFrame, schema: str, compute) -> DataFrame:
+    """Small tables computed from each Arrow batch: compute(batch) -> list of arrays, one per column
+    of `schema`. Summing a batch here keeps its per-row values from leaving the task."""
+    names = [field.split()[0] for field in schema.split(", ")]
+
+    def run(batches):
+        for b in batches:
+            yield pa.RecordBatch.from_arrays(compute(b), names=names)
+
+    return df.mapInArrow(run, schema)
+
+
 class ForestScorer:
     """Scores with a node-table ensemble. Compiles the model once on the driver."""
 
@@ -114,20 +126,45 @@ class ForestScorer:
             lambda b: [_list_array(cf.tree_values(cf.encode(b)))],
         )
 
-    def with_leaves(self, df: DataFrame, name: str = "leaves") -> DataFrame:
-        """Leaf node id reached in each tree (array, tree order) and the margin."""
+    def perturbed_means(self, df: DataFrame, settings) -> DataFrame:
+        """(k, mean_p1, stddev_p1, n) of the probabilities under each setting. A batch sends its
+        count, sum and sum of squared deviations, not its rows."""
+        cf = self.compiled
+        encoded = [{f: cf.encode_value(f, v) for f, v in s.items()} for s in settings]
+
+        def compute(b):
+            p = _np_sigmoid(cf.perturbed_margins(cf.encode(b), encoded))
+            mean = p.mean(axis=0)
+            return [pa.array(np.arange(p.shape[1], dtype=np.int32)), pa.array(np.full(p.shape[1], len(p))),
+                    pa.array(mean), pa.array(((p - mean) ** 2).sum(axis=0))]
+
+        parts = batch_rows(df, "k int, n bigint, mean double, spread double", compute)
+        n, weighted = F.sum("n"), F.sum(F.col("n") * F.col("mean"))
+        spread = F.sum(F.col("spread") + F.col("n") * F.col("mean") * F.col("mean")) - weighted * weighted / n
+        return parts.groupBy("k").agg(
+            (weighted / n).alias("mean_p1"),
+            F.when(n > 1, F.sqrt(F.greatest(spread, F.lit(0.0)) / (n - 1))).alias("stddev_p1"),
+            n.alias("n"),
+        )
+
+    def leaf_totals(self, df: DataFrame, p_col: str | None = None) -> DataFrame:
+        """(tree_id, leaf_id, rows, sum_p1): rows reaching each leaf and the sum of their score,
+        which is the column `p_col` or by default the model's own p1."""
         cf = self.compiled
+        tree_ids = np.asarray(cf.tree_ids, dtype=np.int32)
 
         def compute(b):
             X = cf.encode(b)
-            leaves = cf.leaves(X)
-            n, k = leaves.shape
-            offsets = pa.array(np.arange(0, n * k + 1, k, dtype=np.int32))
-            arr = pa.ListArray.from_arrays(offsets, pa.array(leaves.ravel().astype(np.int32), pa.int32()))
-            return [arr, pa.array(cf.margin(X))]
+            leaves = cf.leaves(X).astype(np.int64)
+            trees = leaves.shape[1]
+            p = _np_sigmoid(cf.margin(X)) if p_col is None else b.column(b.schema.names.index(p_col)).to_numpy(zero_copy_only=False)
+            keys, which = np.unique((leaves * trees + np.arange(trees)).ravel(), return_inverse=True)
+            return [pa.array(tree_ids[keys % trees]), pa.array((keys // trees).astype(np.int32)),
+                    pa.array(np.bincount(which, minlength=len(keys))),
+                    pa.array(np.bincount(which, weights=np.repeat(p, trees), minlength=len(keys)))]
 
-        fields = [StructField(name, ArrayType(IntegerType())), StructField("margin", DoubleType())]
-        return map_batches(df, fields, compute)
+        parts = batch_rows(df, "tree_id int, leaf_id int, rows bigint, sum_p1 double", compute)
+        return parts.groupBy("tree_id", "leaf_id").agg(F.sum("rows").alias("rows"), F.sum("sum_p1").alias("sum_p1"))
 
     def with_contributions(self, df: DataFrame) -> DataFrame:
         """Add `bias`, one contribution column per feature (named as the feature, prefixed
@@ -150,6 +187,24 @@ class ForestScorer:
         return map_batches(df, fields, compute)
 
 
+    def interaction_means(self, df: DataFrame) -> DataFrame:
+        """(pair, mean_abs, mean_interaction): Shapley interactions averaged over all rows; `pair` is
+        the position in `compiled.feature_pairs`."""
+        cf = self.compiled
+        cf.shap_tables()
+
+        def compute(b):
+            found = cf.interactions(cf.encode(b))
+            pairs = found.shape[1]
+            return [pa.array(np.arange(pairs, dtype=np.int32)), pa.array(np.full(pairs, len(found))),
+                    pa.array(np.abs(found).sum(axis=0)), pa.array(found.sum(axis=0))]
+
+        parts = batch_rows(df, "pair int, n bigint, size double, total double", compute)
+        return parts.groupBy("pair").agg(
+            (F.sum("size") / F.sum("n")).alias("mean_abs"), (F.sum("total") / F.sum("n")).alias("mean_interaction")
+        )
+
+
 class LinearScorer:
     """Scores with a coefficient-table logistic model, entirely in column expressions."""
 
@@ -182,19 +237,17 @@ class LinearScorer:
             curves.append(sigmoid(margin))
         return base.withColumn(name, F.array(*curves)).drop("_base_margin")
 
-
-def scorer_for(model) -> ForestScorer | LinearScorer:
-    if isinstance(model, Forest):
-        return ForestScorer(model)
-    if isinstance(model, LinearModel):
-        return LinearScorer(model)
-    return model
+    def perturbed_means(self, df: DataFrame, settings) -> DataFrame:
+        """(k, mean_p1, stddev_p1, n) of the probabilities under each setting."""
+        return self.with_perturbed(df, settings).select(F.posexplode("p1s").alias("k", "p1")).groupBy("k").agg(
+            F.avg("p1").alias("mean_p1"), F.stddev_samp("p1").alias("stddev_p1"), F.count(F.lit(1)).alias("n")
+        )
 
 
 __all__ = [
     "ForestScorer",
     "LinearScorer",
     "add_probabilities",
+    "batch_rows",
     "map_batches",
-    "scorer_for",
 ]

@@ -10,9 +10,9 @@ more remain. The side that takes NULLs then appends ' ,NA' (numeric) or ', NA'
 (categorical); an empty level list reads 'NA' on the NULL side and '' otherwise. Numbers use
 up to 15 significant digits, without trailing zeros or exponent.
 
-Rows are routed once: each row yields the leaf it reaches in each tree; counts are summed per
-leaf inside the tasks, then rolled up to every ancestor through a small broadcast table of
-(leaf, ancestor) pairs, which has the size of the model, not of the data.
+Rows are routed once and counted per leaf inside each batch; the counts are then rolled up to
+every ancestor through a small broadcast table of (leaf, ancestor) pairs, which has the size of
+the model, not of the data.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candor.functions.columns import number_text, sigmoid
+from candor.functions.columns import number_text
 from candor.models.forest import Forest
 
 
@@ -109,17 +109,7 @@ def node_counts(spark, scorer, forest: Forest, rows: DataFrame, tree_ids, p_col:
     """(tree_id, node_id, rows, sum_p1): rows reaching each node of the chosen trees, with a
     score summed: the column `p_col` of `rows`, or by default the routed model's own p1.
     `scorer` routes the rows through every tree of `forest`."""
-    index = {tid: i for i, tid in enumerate(scorer.compiled.tree_ids)}
-    picks = [index[t] for t in tree_ids]
-    routed = scorer.with_leaves(rows)
-    leaf_ids = F.array(*[F.element_at("leaves", i + 1) for i in picks])
-    tree_lit = F.array(*[F.lit(t) for t in tree_ids])
-    per_leaf = (
-        routed.select(F.posexplode(leaf_ids).alias("_k", "leaf_id"), (sigmoid(F.col("margin")) if p_col is None else F.col(p_col)).alias("_p"))
-        .select(F.element_at(tree_lit, F.col("_k") + 1).alias("tree_id"), "leaf_id", "_p")
-        .groupBy("tree_id", "leaf_id")
-        .agg(F.count(F.lit(1)).alias("rows"), F.sum("_p").alias("sum_p1"))
-    )
+    per_leaf = scorer.leaf_totals(rows, p_col).where(F.col("tree_id").isin(list(tree_ids)))
     anc = ancestors(spark, forest, tree_ids)
     return (
         per_leaf.join(F.broadcast(anc), ["tree_id", "leaf_id"])

@@ -43,13 +43,14 @@ def contribution_check(wide: DataFrame, features, tolerance: float = 1e-9) -> Da
     )
 
 
-def top_reasons(wide: DataFrame, keep, features, k: int = 3, value_text: dict | None = None) -> DataFrame:
+def top_reasons(wide: DataFrame, keep, features, k: int = 3, value_text: dict | None = None,
+                decimals: int | None = None) -> DataFrame:
     """The k features with the largest contributions per row (ties by feature name), as rows
     keep..., rank, feature, contribution [, value]. `value_text` maps a feature to a column
-    with its submitted value as text."""
+    with its submitted value as text; `decimals` rounds contributions for the ranking only."""
     entries = [
         F.struct(
-            (-F.col(f)).alias("neg"),
+            (-F.col(f) if decimals is None else F.round(-F.col(f), decimals)).alias("neg"),
             F.lit(f).alias("feature"),
             F.col(f).alias("contribution"),
             *([value_text[f].alias("value")] if value_text else []),

@@ -6,16 +6,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructField
 
+from candor.functions.columns import sigmoid
 from candor.models.forest import Forest
 from candor.operators import metrics
 from candor.operators.prepare import with_split
-from candor.operators.scoring import ForestScorer, map_batches
+from candor.operators.scoring import ForestScorer, batch_rows
 from candor.plans.explain import forest_scorer, linear_scorer
 from candor.plans.tables import test_table, train_table
 from candor.schema import CREDIT
-from candor.sources.storage import output_path
+from candor.sources.storage import materialize, output_path
 from candor.sources.tables import read_nodes
 
 LABEL = CREDIT.label
@@ -33,7 +33,7 @@ def _valid_and_test(spark, data_dir) -> DataFrame:
 def _metrics(spark, data_dir, scorer, approx=False) -> DataFrame:
     rows = _valid_and_test(spark, data_dir).where(F.col(LABEL).isNotNull())
     scored = scorer.with_scores(rows)
-    return metrics.binary_metrics(scored, "split", LABEL, "p1", groups=["valid", "test"], approx=approx)
+    return metrics.binary_metrics(scored, "split", LABEL, "p1", groups=["valid", "test"], approx=approx).drop("mean_p1")
 
 
 def binary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def glm_binary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def binary_metrics_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Boosted model metrics with ranking measures from about 2,000 score ranges."""
+    """Boosted model metrics with ranking measures from score ranges."""
     return _metrics(spark, data_dir, forest_scorer(spark, data_dir), approx=True)
 
 
@@ -67,40 +67,53 @@ def best_f1_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.best_threshold(threshold_metrics(spark, data_dir))
 
 
+def _both_scores(spark, data_dir, rows: DataFrame, keep) -> DataFrame:
+    """The columns `keep` with both models' p1 in p_gbm and p_glm."""
+    gbm = forest_scorer(spark, data_dir).with_margin(rows, "m_gbm")
+    both = linear_scorer(spark, data_dir).with_margin(gbm, "m_glm")
+    return both.select(*keep, sigmoid(F.col("m_gbm")).alias("p_gbm"), sigmoid(F.col("m_glm")).alias("p_glm"))
+
+
+def _by_model(both: DataFrame, keep) -> DataFrame:
+    """One row per model and scored row: keep..., model, p1."""
+    scores = both.select(*keep, F.col("p_gbm").alias("gbm"), F.col("p_glm").alias("glm"))
+    return scores.unpivot(list(keep), ["gbm", "glm"], "model", "p1")
+
+
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both models on the labelled credit_test rows: metrics, mean p1, how often their
     classes agree and the mean absolute difference of their p1."""
     test = test_table(spark, data_dir).where(F.col(LABEL).isNotNull()).select(LABEL, *CREDIT.features)
-    gbm = forest_scorer(spark, data_dir).with_margin(test, "m_gbm")
-    both = linear_scorer(spark, data_dir).with_margin(gbm, "m_glm")
-    from candor.functions.columns import sigmoid
-
-    both = both.select(
-        LABEL, sigmoid(F.col("m_gbm")).alias("p_gbm"), sigmoid(F.col("m_glm")).alias("p_glm")
-    )
+    both = materialize(_both_scores(spark, data_dir, test, [LABEL]))
     pair = both.agg(
         F.avg(((F.col("p_gbm") >= 0.5) == (F.col("p_glm") >= 0.5)).cast("double")).alias("agreement"),
         F.avg(F.abs(F.col("p_gbm") - F.col("p_glm"))).alias("mean_abs_diff"),
     )
-    long = both.select(
-        LABEL, F.explode(F.array(
-            F.struct(F.lit("gbm").alias("model"), F.col("p_gbm").alias("p1")),
-            F.struct(F.lit("glm").alias("model"), F.col("p_glm").alias("p1")),
-        )).alias("s")
-    ).select(LABEL, "s.model", "s.p1")
-    m = metrics.binary_metrics(long, "model", LABEL, "p1", groups=["gbm", "glm"])
-    means = long.groupBy("model").agg(F.avg("p1").alias("mean_p1"))
-    return (
-        m.join(means, "model", "left")
-        .crossJoin(F.broadcast(pair))
-        .select("model", "rows", "auc", "logloss", "mse", "mean_p1", "agreement", "mean_abs_diff")
+    found = metrics.binary_metrics(_by_model(both, [LABEL]), "model", LABEL, "p1", groups=["gbm", "glm"])
+    return found.crossJoin(F.broadcast(pair)).select(
+        "model", "rows", "auc", "logloss", "mse", "mean_p1", "agreement", "mean_abs_diff"
     )
 
 
+def _labelled_scores(spark, data_dir) -> DataFrame:
+    rows = _valid_and_test(spark, data_dir).where(F.col(LABEL).isNotNull())
+    return _by_model(_both_scores(spark, data_dir, rows, ["split", LABEL]), ["split", LABEL])
+
+
+def model_threshold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both models on valid and test: confusion counts, precision, recall and F1 at every score."""
+    return metrics.threshold_metrics(_labelled_scores(spark, data_dir), LABEL, "p1", by=["model", "split"])
+
+
+def gains_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both models on valid and test: gains, lift and KS by score decile."""
+    return metrics.gains(_labelled_scores(spark, data_dir), ["model", "split"], LABEL, "p1")
+
+
 # ---- early stopping -----------------------------------------------------------------------
 def prefix_losses(rows: DataFrame, scorer: ForestScorer, label: str = LABEL) -> list[float]:
     """Mean log loss of every prefix of the ensemble's trees (1, 2, ... trees) on `rows`,
-    from one pass: each row yields its loss under every prefix, summed inside the tasks."""
+    from one pass that adds up the losses inside each batch."""
     cf = scorer.compiled
 
     def compute(b):
@@ -111,12 +124,11 @@ def prefix_losses(rows: DataFrame, scorer: ForestScorer, label: str = LABEL) ->
         p = np.clip(p, CLIP, 1 - CLIP)
         y = pa.compute.cast(b.column(b.schema.names.index(label)), pa.float64()).to_numpy(zero_copy_only=False)[:, None]
         loss = -(y * np.log(p) + (1 - y) * np.log(1 - p))
-        n, k = loss.shape
-        offsets = pa.array(np.arange(0, n * k + 1, k, dtype=np.int32))
-        return [pa.ListArray.from_arrays(offsets, pa.array(loss.ravel(), pa.float64()))]
+        k = loss.shape[1]
+        return [pa.array(np.arange(k, dtype=np.int32)), pa.array(np.full(k, len(loss))), pa.array(loss.sum(axis=0))]
 
-    scored = map_batches(rows.select(label, *CREDIT.features), [StructField("losses", ArrayType(DoubleType()))], compute)
-    agg = scored.select(F.posexplode("losses").alias("k", "loss")).groupBy("k").agg(F.avg("loss").alias("loss"))
+    parts = batch_rows(rows.select(label, *CREDIT.features), "k int, n bigint, total double", compute)
+    agg = parts.groupBy("k").agg((F.sum("total") / F.sum("n")).alias("loss"))
     by_k = {r["k"]: r["loss"] for r in agg.collect()}
     return [by_k[k] for k in sorted(by_k)]
 

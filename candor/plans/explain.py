@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candor.functions.columns import sigmoid
 from candor.models.forest import Forest
+from candor.models.linear import LinearModel
 from candor.operators import curves, grids, segments, shapley
 from candor.operators.grids import collect_points
 from candor.operators.importance import coefficient_report, variable_importance
@@ -234,11 +235,43 @@ def reason_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return shapley.top_reasons(_wide(spark, data_dir), [KEY], CREDIT.features, k=3)
 
 
+def shapley_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feature's contribution beside its value, for every credit_test row."""
+    phi = forest_scorer(spark, data_dir).with_contributions(_model_input(test_table(spark, data_dir)))
+    pairs = [
+        F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value"), F.col(f"phi_{f}").alias("contribution"))
+        for f in CREDIT.features
+    ]
+    return phi.select(KEY, F.explode(F.array(*pairs)).alias("_e")).select(KEY, "_e.*")
+
+
+def glm_reason_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three features that raised each credit_test row's logistic score the most, against the
+    reference level or the training mean."""
+    model = LinearModel.from_dataframe(read_coefficients(spark, data_dir))
+    test = test_table(spark, data_dir)
+    types = dict(test.dtypes)
+    wide = test.select(KEY, *[model.contribution(f, types[f]).alias(f) for f in CREDIT.features])
+    return shapley.top_reasons(wide, [KEY], CREDIT.features, k=3, decimals=9)
+
+
 def shapley_global_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean absolute Shapley contribution per feature over credit_test."""
     return shapley.global_importance(_wide(spark, data_dir), CREDIT.features)
 
 
+def shapley_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pairs of features the boosted model combines, over credit_test."""
+    scorer = forest_scorer(spark, data_dir)
+    means = scorer.interaction_means(test_table(spark, data_dir).select(*CREDIT.features))
+    names = [(k, *sorted(pair)) for k, pair in enumerate(scorer.compiled.feature_pairs)]
+    pairs = spark.createDataFrame(names, "pair int, feature_a string, feature_b string")
+    order = Window.orderBy(F.round("mean_abs", 9).desc(), "feature_a", "feature_b")  # one row per pair
+    return pairs.join(F.broadcast(means), "pair", "left").select(
+        "feature_a", "feature_b", "mean_abs", "mean_interaction", F.row_number().over(order).cast("int").alias("rank")
+    )
+
+
 # ---- model tables -------------------------------------------------------------------------
 def variable_importance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summed gain * cover per feature of the ensemble, scaled, shared and ranked."""

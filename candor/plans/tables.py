@@ -10,7 +10,7 @@ from candor.operators import prepare
 from candor.schema import BILL_AMOUNTS, CREDIT, CREDIT_SCHEMA
 from candor.sources.delimited import read_delimited, write_delimited
 from candor.sources.storage import fresh_path, stored
-from candor.sources.tables import read_credit
+from candor.sources.tables import read_credit, table_path
 
 
 def train_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,13 +45,13 @@ def categorical_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_select(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model's input columns with their role and position."""
-    return prepare.feature_roles(train_table(spark, data_dir))
+    """The stored table's input columns with their role and position."""
+    return prepare.feature_roles(spark.read.parquet(table_path(data_dir, "credit_train")))
 
 
 def select_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric feature columns found by type."""
-    return prepare.numeric_columns(train_table(spark, data_dir))
+    return prepare.numeric_columns(spark.read.parquet(table_path(data_dir, "credit_train")))
 
 
 def column_edit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from candor.functions.columns import sigmoid
 from candor.models.forest import Forest
 from candor.models.linear import LinearModel
-from candor.operators import curves, metrics, segments
+from candor.operators import curves, metrics, segments, shapley
+from candor.operators.importance import variable_importance
+from candor.operators.prepare import first_records
 from candor.operators.scoring import ForestScorer, LinearScorer
 from candor.operators.training import fit_gbm, fit_glm, fit_tree_regressor
 from candor.plans.evaluate import prefix_losses, stopping_point
@@ -48,20 +50,54 @@ def _evaluate_and_score(spark, data_dir, scorer, name):
     return _write(scored, spark, f"{name}_test_scores")
 
 
-def gbm_train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the boosted model (at most 150 trees), keep the prefix with the lowest validation
-    log loss, stopping after 5 trees without improvement; write the node table, the valid
-    and test metrics and the scored test table."""
-    nodes = materialize(fit_gbm(train_split(spark, data_dir, labelled=True)))
+def _best_gbm(spark, data_dir) -> DataFrame:
+    """Node table of a boosted model (at most 150 trees) cut at the prefix with the lowest validation
+    log loss, stopping after 5 trees without improvement."""
+    nodes = fit_gbm(train_split(spark, data_dir, labelled=True))
     forest = Forest.from_dataframe(nodes)
     losses = prefix_losses(train_split(spark, data_dir, "valid", labelled=True), ForestScorer(forest))
     _stop, best = stopping_point(losses)
     keep = forest.tree_ids[: max(best, 1)]
-    kept = _write(nodes.where(F.col("tree_id").isin(keep)), spark, "gbm_nodes_trained")
-    scorer = ForestScorer(Forest.from_dataframe(kept))
+    return _write(nodes.where(F.col("tree_id").isin(keep)), spark, "gbm_nodes_trained")
+
+
+def gbm_train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the boosted model with early stopping; write the node table, the valid and test
+    metrics and the scored test table."""
+    scorer = ForestScorer(Forest.from_dataframe(_best_gbm(spark, data_dir)))
     return _evaluate_and_score(spark, data_dir, scorer, "gbm")
 
 
+def gbm_train_and_explain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the boosted model with early stopping and explain that model: every credit_test row's
+    contributions and p1. Also writes its node table, metrics, scores, importance, partial
+    dependence on PAY_0, ICE curve of the first record and surrogate segments. Fails if the
+    contributions of any row do not add up to its score."""
+    nodes = _best_gbm(spark, data_dir)
+    scorer = ForestScorer(Forest.from_dataframe(nodes))
+    _evaluate_and_score(spark, data_dir, scorer, "gbm")
+    explain_model(spark, data_dir, nodes, scorer)
+    test = test_table(spark, data_dir).select(KEY, *CREDIT.features)
+    wide = _write(shapley.contributions_wide(scorer.with_contributions(test), [KEY], CREDIT.features), spark, "gbm_contributions")
+    check = shapley.contribution_check(wide, CREDIT.features).first()
+    if check["rows_over_tol"]:
+        raise ValueError(f"contributions miss the score on {check['rows_over_tol']} rows, by up to {check['max_abs_diff']}")
+    scored = wide.withColumn("p1", sigmoid(F.col("margin")))
+    return shapley.contributions_long(scored, [KEY, "p1"], CREDIT.features).select(KEY, "feature", "contribution", "p1")
+
+
+def explain_model(spark: SparkSession, data_dir: str, nodes: DataFrame, scorer: ForestScorer) -> dict[str, DataFrame]:
+    """Write a tree model's importance, PAY_0 curves and surrogate segments; returns the tables."""
+    test = test_table(spark, data_dir)
+    points = _level_points(test, CURVE_FEATURE)
+    return {
+        "importance": _write(variable_importance(nodes, CREDIT.features), spark, "gbm_importance"),
+        "pdp": _write(curves.partial_dependence(test, scorer, points), spark, "gbm_pdp"),
+        "ice": _write(curves.ice_curves(first_records(test, KEY), scorer, points), spark, "gbm_ice"),
+        "segments": _surrogate_segments(spark, data_dir, scorer),
+    }
+
+
 def glm_train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the logistic model, write its coefficient table, the valid and test metrics and
     the scored test table."""
@@ -80,14 +116,14 @@ def glm_fit_partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---- surrogate ----------------------------------------------------------------------------
-def _scored_test(spark, data_dir) -> DataFrame:
+def _scored_test(spark, data_dir, scorer) -> DataFrame:
     test = test_table(spark, data_dir).select(*CREDIT.features)
-    scored = forest_scorer(spark, data_dir).with_margin(test)
+    scored = scorer.with_margin(test)
     return materialize(scored.select(*CREDIT.features, sigmoid(F.col("margin")).alias("p1")))
 
 
-def _surrogate(spark, data_dir):
-    scored = _scored_test(spark, data_dir)
+def _surrogate(spark, data_dir, scorer):
+    scored = _scored_test(spark, data_dir, scorer)
     nodes = materialize(fit_tree_regressor(scored, "p1", max_depth=3, seed=12345))
     return scored, nodes
 
@@ -95,13 +131,13 @@ def _surrogate(spark, data_dir):
 def surrogate_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """One depth-3 regression tree imitating the boosted model's test scores; written as a
     node table whose leaf values are on the probability scale."""
-    _scored, nodes = _surrogate(spark, data_dir)
+    _scored, nodes = _surrogate(spark, data_dir, forest_scorer(spark, data_dir))
     return _write(nodes, spark, "surrogate_nodes")
 
 
 def surrogate_fidelity(spark: SparkSession, data_dir: str) -> DataFrame:
     """R-squared, RMSE and largest error of the surrogate against the boosted scores."""
-    scored, nodes = _surrogate(spark, data_dir)
+    scored, nodes = _surrogate(spark, data_dir, forest_scorer(spark, data_dir))
     both = ForestScorer(Forest.from_dataframe(nodes)).with_margin(scored, "s")
     err = F.col("p1") - F.col("s")
     stats = both.agg(
@@ -119,10 +155,8 @@ def surrogate_fidelity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def surrogate_tree_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The surrogate as labelled segments: rows reaching each node, their mean boosted p1 and
-    the tree's value at leaves; writes the node and segment tables."""
-    scored, nodes = _surrogate(spark, data_dir)
+def _surrogate_segments(spark, data_dir, scorer) -> DataFrame:
+    scored, nodes = _surrogate(spark, data_dir, scorer)
     nodes = _write(nodes, spark, "surrogate_report_nodes")
     forest = Forest.from_dataframe(nodes)
     counts = segments.node_counts(spark, ForestScorer(forest), forest, scored, [0], p_col="p1")
@@ -130,3 +164,9 @@ def surrogate_tree_report(spark: SparkSession, data_dir: str) -> DataFrame:
     values = nodes.select("node_id", F.when(F.col("left_id").isNull(), F.col("value")).alias("value"))
     out = seg.join(values, "node_id").select("node_id", "parent_id", "depth", "label", "edge", "rows", "mean_p1", "value")
     return _write(out, spark, "surrogate_segments")
+
+
+def surrogate_tree_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The surrogate as labelled segments: rows reaching each node, their mean boosted p1 and
+    the tree's value at leaves; writes the node and segment tables."""
+    return _surrogate_segments(spark, data_dir, forest_scorer(spark, data_dir))

@@ -27,8 +27,9 @@ from pyspark.sql import functions as F
 
 from candor.functions.columns import sigmoid
 from candor.operators.requests import clean_channel, current_requests
+from candor.operators.shapley import contributions_long
 from candor.plans.explain import forest_scorer
-from candor.plans.requests import declined_reasons, score_requests
+from candor.plans.requests import declined_reasons, request_contributions, score_requests
 from candor.schema import APPLICATION_SCHEMA, CREDIT
 from candor.sources.storage import folder_exists, materialize, output_path
 from candor.sources.tables import table_path
@@ -143,6 +144,21 @@ def stream_reasons(spark: SparkSession, source: str, folder: str, scorer, max_fi
     return out.where("rank is not null").select(REQUEST, CREDIT.key, "p1", "rank", "feature", "contribution", "value")
 
 
+def stream_contributions(spark: SparkSession, source: str, folder: str, scorer, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Shapley contributions (and bias) of every request; an earlier row that arrives late replaces them."""
+    table = f"{folder}/contributions"
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        wide = request_contributions(batch, scorer)
+        write_batch(contributions_long(wide, [REQUEST, CREDIT.key], CREDIT.features), table, batch_id)
+
+    run(request_stream(spark, source, max_files_per_trigger), sink, f"{folder}/checkpoint")
+    out = latest(spark, table, [REQUEST], whole_set=True)
+    if out is None:
+        return spark.createDataFrame([], "request_id bigint, ID bigint, feature string, contribution double")
+    return out.select(REQUEST, CREDIT.key, "feature", "contribution")
+
+
 def stream_hourly(spark: SparkSession, source: str, folder: str, scorer, max_files_per_trigger: int | None = None) -> DataFrame:
     """Requests, mean p1 and high-risk requests per applied hour (UTC) and channel. Each batch
     re-aggregates only the days it touched, from the request log partitioned by day, so late
@@ -210,6 +226,14 @@ def stream_adverse_action_reasons(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
+def stream_application_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the feed and keep every request's Shapley contributions current."""
+    source = _feed(data_dir)
+    return stream_contributions(
+        spark, source, job_folder(spark, "stream_application_contributions", source), forest_scorer(spark, data_dir)
+    )
+
+
 def stream_hourly_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed and keep hourly request counts and mean scores per channel."""
     source = _feed(data_dir)
