@@ -150,3 +150,27 @@ def test_contributions_equal_brute_force_shapley_on_random_trees():
             exact = _brute_shapley(trees, feats, x)
             for j, f in enumerate(feats):
                 assert phi[r, j] == pytest.approx(float(exact[f]), abs=1e-9), (trial, r, f)
+
+
+def test_interactions_equal_brute_force_on_random_trees():
+    rng = random.Random(11)
+    feats = ["a", "b", "c", "d"]
+    nodes = _random_tree(rng, 0, feats, depth=4) + _random_tree(rng, 1, feats, depth=3)
+    cf = Forest(nodes).compile(feats)
+    rows = [{f: rng.choice([None, 0.0, 1.0, 2.0, 3.0]) for f in feats} for _ in range(5)]
+    found = cf.interactions(cf.encode(pa.RecordBatch.from_pydict({f: pa.array([r[f] for r in rows], pa.float64()) for f in feats})))
+    trees = [{n["node_id"]: n for n in nodes if n["tree_id"] == t} for t in range(2)]
+    for r, x in enumerate(rows):
+        for q, (i, j) in enumerate(cf.feature_pairs):
+            exact = Fraction(0)
+            for k in range(3):
+                for S in map(set, itertools.combinations([f for f in feats if f not in (i, j)], k)):
+                    change = [sum(_expected_value(t, 0, x, S | more) for t in trees) for more in ({i, j}, {i}, {j}, set())]
+                    weight = Fraction(math.factorial(k) * math.factorial(2 - k), math.factorial(3))
+                    exact += weight * (change[0] - change[1] - change[2] + change[3])
+            assert found[r, q] == pytest.approx(float(exact), abs=1e-9)
+
+
+def test_interactions_of_a_constant_are_zero():
+    cf = Forest([node(0, 0, val=0.3, cov=10)]).compile(["x", "y"])
+    assert np.allclose(cf.interactions(cf.encode(pa.RecordBatch.from_pydict({"x": pa.array([1.0]), "y": pa.array([2.0])}))), 0.0)

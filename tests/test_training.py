@@ -22,6 +22,7 @@ def test_exported_boosted_trees_score_like_mllib(spark, small_dir):
     diff = ours.join(theirs, "_row").select(F.max(F.abs(F.col("p1") - F.col("mllib_p1")))).first()[0]
     assert diff < 1e-9
     covers = {(r.tree_id, r.node_id): r for r in nodes.collect()}
+    assert {r.cover for r in covers.values() if r.node_id == 0} == {float(train.count())}
     for r in covers.values():
         if r.left_id is not None:
             assert covers[(r.tree_id, r.left_id)].cover + covers[(r.tree_id, r.right_id)].cover == r.cover
