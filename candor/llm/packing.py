@@ -12,6 +12,7 @@ from __future__ import annotations
 from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -37,36 +38,51 @@ _KIND[ord("|")] = 0  # special tokens end in it and must stay whole
 
 
 class WordTokens:
-    """The ids of words seen so far, so that each word is tokenised once. At most `limit` are kept."""
+    """The ids of words seen so far, so that each word is tokenised once. At most `limit` are kept, or
+    those of one batch if it has more."""
 
     def __init__(self, path: str, limit: int = 300_000) -> None:
         self.tokenizer, self.limit = word_tokenizer(path), limit
         self._clear()
 
     def _clear(self) -> None:
-        self.at: dict[int, int] = {}
-        self.ids: list[np.ndarray] = []
-        self.sizes: list[int] = []
+        self.names = np.zeros(0, np.uint64)  # hashes of the words, sorted
+        self.begin = self.size = np.zeros(0, np.int64)  # where the ids of each word lie in self.ids
+        self.ids = np.zeros(0, np.uint32)
+
+    def _known(self, words: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(self.names, words)
+        known = at < len(self.names)
+        known[known] = self.names[at[known]] == words[known]
+        return known
+
+    def _learn(self, words: np.ndarray, texts: list[str]) -> None:
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        size = np.fromiter(map(len, found), np.int64, len(found))
+        names = np.concatenate([self.names, words])
+        order = np.argsort(names)
+        self.begin = np.concatenate([self.begin, len(self.ids) + np.cumsum(size) - size])[order]
+        self.size = np.concatenate([self.size, size])[order]
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, size.sum())])
+        self.names = names[order]
 
     def look_up(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the words data[start:end] in a row, and how many each word has."""
-        words, sample, which = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
-        if len(self.ids) + len(words) > self.limit:
+        seen = pa.array(span_hashes(data, starts, ends)).dictionary_encode()
+        words, which = seen.dictionary.to_numpy(), seen.indices.to_numpy()
+        if len(self.names) + len(words) > self.limit:
             self._clear()
-        names = words.tolist()
-        fresh = [k for k, name in enumerate(names) if name not in self.at]
-        texts = [data[starts[sample[k]] : ends[sample[k]]].tobytes().decode() for k in fresh]
-        for k, found in zip(fresh, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-            self.at[names[k]] = len(self.ids)
-            self.ids.append(np.array(found.ids, dtype=np.uint32))
-            self.sizes.append(len(found.ids))
-        index = [self.at[name] for name in names]
-        flat = np.concatenate([np.zeros(0, np.uint32), *(self.ids[k] for k in index)])
-        size = np.array([self.sizes[k] for k in index], dtype=np.int64)
-        begin = np.cumsum(size) - size
-        sizes = size[which]
+        fresh = np.flatnonzero(~self._known(words))
+        if len(fresh):
+            sample = np.zeros(len(words), np.int64)
+            sample[which] = np.arange(len(which))
+            spans = zip(starts[sample[fresh]].tolist(), ends[sample[fresh]].tolist())
+            whole = data.tobytes()
+            self._learn(words[fresh], [whole[a:b].decode() for a, b in spans])
+        at = np.searchsorted(self.names, words)
+        sizes = self.size[at][which]
         ends = np.cumsum(sizes)
-        return flat[np.repeat(begin[which] - (ends - sizes), sizes) + np.arange(sizes.sum())], sizes
+        return self.ids[np.repeat(self.begin[at][which] - (ends - sizes), sizes) + np.arange(sizes.sum())], sizes
 
 
 @lru_cache(maxsize=1)
