@@ -52,8 +52,8 @@ def partial_dependence(df: DataFrame, scorer, points: list[GridPoint]) -> DataFr
 
 def ice_curves(df: DataFrame, scorer, points: list[GridPoint], key: str = "ID") -> DataFrame:
     """(key, grid_pos, value, p1): every row's prediction at every grid point of one feature."""
-    texts = F.array(*[F.lit(p.text) for p in points])
-    pos = F.array(*[F.lit(p.grid_pos) for p in points])
+    texts = F.array(*[F.lit(p.text) for p in points]).cast("array<string>")
+    pos = F.array(*[F.lit(p.grid_pos) for p in points]).cast("array<int>")
     return (
         perturbed(df, scorer, [{p.feature: p.value} for p in points], keep=[key])
         .select(key, F.posexplode("p1s").alias("k", "p1"))
@@ -95,20 +95,22 @@ def _curve_means(df, scorer, points) -> list[float]:
 
 def ice_divergence(df: DataFrame, scorer, points: list[GridPoint], key: str = "ID") -> DataFrame:
     """Per row: the population standard deviation over grid points of (ICE - PDP), the
-    largest |ICE - PDP| and the number of points. A curve parallel to the PDP has 0."""
+    largest |ICE - PDP| and the number of points. A curve parallel to the PDP has 0; without
+    points both measures are NULL."""
     means = _curve_means(df, scorer, points)
     g = len(points)
-    pdp = F.array(*[F.lit(float(m)) for m in means])
+    size = F.lit(float(g) if g else None).cast("double")
+    pdp = F.array(*[F.lit(float(m)) for m in means]).cast("array<double>")
     rows = perturbed(df, scorer, [{p.feature: p.value} for p in points], keep=[key])
     gap = F.zip_with("p1s", pdp, lambda a, b: a - b)
     return (
         rows.select(key, gap.alias("_gap"))
-        .withColumn("_m", F.aggregate("_gap", F.lit(0.0), lambda acc, x: acc + x) / F.lit(float(g)))
+        .withColumn("_m", F.aggregate("_gap", F.lit(0.0), lambda acc, x: acc + x) / size)
         .select(
             key,
             F.sqrt(
                 F.aggregate("_gap", F.lit(0.0), lambda acc, x: acc + (x - F.col("_m")) * (x - F.col("_m")))
-                / F.lit(float(g))
+                / size
             ).alias("divergence"),
             F.array_max(F.transform("_gap", lambda x: F.abs(x))).alias("max_abs_gap"),
             F.lit(g).cast("int").alias("points"),

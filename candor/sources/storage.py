@@ -60,7 +60,8 @@ def folder_exists(spark: SparkSession, path: str) -> bool:
     return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
+def _versions(spark: SparkSession, path: str, prefix: str = "version=") -> list[int]:
+    """The numbers of the complete folders `<prefix><number>` in `path`, sorted."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -69,7 +70,7 @@ def _versions(spark: SparkSession, path: str) -> list[int]:
     out = []
     for st in fs.listStatus(hpath):
         name = st.getPath().getName()
-        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+        if name.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
             out.append(int(name.split("=", 1)[1]))
     return sorted(out)
 
@@ -103,6 +104,26 @@ def upsert(spark: SparkSession, path: str, new, key: str, order: str):
     return spark.read.parquet(target)
 
 
+def merge_batches(spark: SparkSession, log: str, path: str, key: str):
+    """Merge the batches of `log` (folders batch_id=<n>) that the table at `path` doesn't have yet into
+    it by `key`; later batches win. A version is named after its last batch, so a run that fails before
+    the version is complete merges the same batches again. Returns the current table, or None without
+    any batch."""
+    from pyspark.sql import functions as F
+
+    batches, versions = _versions(spark, log, "batch_id="), _versions(spark, path)
+    done = versions[-1] if versions else -1
+    if batches and batches[-1] > done:
+        new = spark.read.parquet(log).where(F.col("batch_id") > done)
+        cols = [c for c in new.columns if c not in (key, "batch_id")]
+        current = read_current(spark, path)
+        if current is not None:
+            new = new.unionByName(current.withColumn("batch_id", F.lit(-1)))
+        merged = new.groupBy(key).agg(F.max_by(F.struct(*cols), "batch_id").alias("_r")).select(key, "_r.*")
+        merged.write.mode("overwrite").parquet(posixpath.join(path, f"version={batches[-1]}"))
+    return read_current(spark, path)
+
+
 def materialize(df):
     """Compute `df` once and cut its lineage, for a result read several times: a reliable
     checkpoint in the shared checkpoint folder (it survives the loss of executors)."""

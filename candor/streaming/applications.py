@@ -31,7 +31,7 @@ from candor.operators.shapley import contributions_long
 from candor.plans.explain import forest_scorer
 from candor.plans.requests import declined_reasons, request_contributions, score_requests
 from candor.schema import APPLICATION_SCHEMA, CREDIT
-from candor.sources.storage import folder_exists, materialize, output_path
+from candor.sources.storage import folder_exists, materialize, merge_batches, output_path
 from candor.sources.tables import table_path
 
 REQUEST = "request_id"
@@ -100,14 +100,15 @@ def _feed(data_dir: str) -> str:
 
 # ---- jobs over any source ---------------------------------------------------------------
 def ingest(spark: SparkSession, source: str, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Upsert the feed into a clean table: one row per request, channel normalised, copies."""
-    clean = f"{folder}/clean"
+    """Upsert the feed into a clean table: one row per request, channel normalised, copies. Each
+    micro-batch lands in a log; at the end of the run the new batches are merged into the table."""
+    changes = f"{folder}/changes"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.withColumn("channel", clean_channel(F.col("channel"))), clean, batch_id)
+        write_batch(batch.withColumn("channel", clean_channel(F.col("channel"))), changes, batch_id)
 
     run(request_stream(spark, source, max_files_per_trigger), sink, f"{folder}/checkpoint")
-    out = latest(spark, clean, [REQUEST])
+    out = merge_batches(spark, changes, f"{folder}/clean", REQUEST)
     cols = [REQUEST, *[c for c in APPLICATION_SCHEMA.names if c != REQUEST], "copies"]
     return out.select(*cols)
 

@@ -63,3 +63,16 @@ def test_ingest_counts_copies_across_batches(spark, feed):
     assert got.agg(F.sum("copies")).first()[0] == total
     assert got.count() == apps.select("request_id").distinct().count()
     assert got.where(F.col("channel") != F.lower(F.trim("channel"))).count() == 0
+
+
+def test_clean_table_is_the_same_for_any_split_and_restart(spark, feed):
+    _folder, apps, paths = feed
+    table = lambda frame: sorted((tuple(r) for r in frame.collect()), key=str)
+    src, out = _stage(spark, paths, 2), tempfile.mkdtemp(prefix="out-", dir="/tmp")
+    streams.ingest(spark, src + "/*", out, max_files_per_trigger=1)
+    _copy_next(spark, paths, src, 2, 5)
+    got = table(streams.ingest(spark, src + "/*", out, max_files_per_trigger=1))
+    versions = len(os.listdir(out + "/clean"))
+    assert table(streams.ingest(spark, src + "/*", out)) == got and len(os.listdir(out + "/clean")) == versions == 2
+    whole = tempfile.mkdtemp(prefix="out-", dir="/tmp")
+    assert table(streams.ingest(spark, src + "/*", whole)) == got
