@@ -215,11 +215,13 @@ def test_chat_round_trip(spark):
 
 
 def test_search_equals_scoring_every_document(spark):
-    rows = [(k, _text(k, 40)) for k in range(300)] + [(300, None), (301, "")]
+    # Joined in pairs, the words make texts of about 200 distinct ones. Ten texts occur twice.
+    paired = lambda seed: re.sub("([^ ]+) ([^ ]+)", r"\1\2", _text(seed, 400))
+    rows = [(k, paired(k % 290)) for k in range(300)] + [(300, None), (301, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     queries = docs.where("doc_id % 20 = 0").withColumnRenamed("doc_id", "query_id")
     found = defaultdict(list)
-    for r in search.top_documents(docs, queries, k=5, query_terms=100).orderBy("query_id", "rank").collect():
+    for r in search.top_documents(docs, queries, k=5).orderBy("query_id", "rank").collect():
         found[r.query_id].append((round(r.score, 6), r.doc_id))
     counts = {k: (text or "").lower().split() for k, text in rows}
     mean = sum(map(len, counts.values())) / len(rows)
@@ -236,6 +238,7 @@ def test_search_equals_scoring_every_document(spark):
             scores.append((round(total, 6), k))
         best = sorted(scores, key=lambda s: (-s[0], s[1]))[:5]
         assert [s for s, _ in found[q]] == pytest.approx([s for s, _ in best], abs=1e-5)
+        assert [k for _, k in found[q]] == [k for _, k in best]
     assert 300 not in found
 
 
