@@ -8,7 +8,6 @@ folder and reads it again, so a lost executor costs one step at most.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from candor.llm import exact_copies, near_copies, packing, personal_data, toxicity
 from candor.llm.vocabulary import tokenizer_file
@@ -37,9 +36,9 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Tokenise the documents and lay them out in sequences of 4096 tokens."""
-    pieces = packing.token_pieces(docs, tokenizer_file("word_bpe_49k.json"))
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    """Tokenise the documents and lay them out in sequences of 4096 tokens: every piece with its ids and
+    its place."""
+    return packing.pack_pieces(packing.token_pieces(docs, tokenizer_file("word_bpe_49k.json")))
 
 
 STAGES = [

@@ -9,6 +9,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from candor.llm import byte_bpe, chat, exact_copies, near_copies, packing, personal_data, repeated_passages, search, toxicity, url_rules
 from candor.llm.components import connected_components
 from candor.llm.vocabulary import byte_ranks, tokenizer_file, word_tokenizer
@@ -160,6 +161,16 @@ def test_packing_is_gapless_and_tight(spark, docs, empty):
     assert packing.pack_pieces(packing.token_pieces(empty, tokenizer_file("word_bpe_49k.json"))).count() == 0
 
 
+def test_packed_corpus_holds_the_ids(spark, docs):
+    path = tokenizer_file("word_bpe_49k.json")
+    packed = corpus_pipeline.pack_sequences(spark, docs.where("doc_id in (0, 7, 9)"), "").orderBy("doc_id", "piece").collect()
+    found = defaultdict(list)
+    for r in packed:
+        found[r.doc_id] += np.frombuffer(r.ids, "<u4").tolist()
+    texts = dict(_rows())
+    assert found == {k: word_tokenizer(path).encode(texts[k], add_special_tokens=False).ids + [packing.END_ID] for k in (0, 7, 9)}
+
+
 def test_two_shorter_pieces_replace_the_shortest():
     # Greedy takes 6 and 3; 2 + 2 fill the gap exactly.
     bins = packing.best_two_fit([6, 3, 2, 2], 10)
