@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candor.llm import byte_bpe, exact_copies, near_copies, packing, personal_data, repeated_passages, search, toxicity, url_rules
+from candor.llm import byte_bpe, decontamination, exact_copies, near_copies, packing, personal_data, phrases, repeated_passages, search, toxicity, url_rules
 from candor.llm.url_rules import Rule
 from candor.llm.vocabulary import tokenizer_file
 from candor.sources.tables import table_path
@@ -97,3 +97,17 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents")
     queries = docs.where("doc_id % 20 = 0").select(F.col("doc_id").alias("query_id"), "text")
     return search.top_documents(docs, queries)
+
+
+def benchmark_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document also stand in the benchmark, in runs of ten or as whole shorter
+    items, and in which items."""
+    shared = decontamination.shared_words(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, run: total + run["end"] - run["start"])
+    return shared.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of two or three words whose parts belong together most, for each language."""
+    return phrases.collocations(_table(spark, data_dir, "documents"))
