@@ -26,7 +26,7 @@ from candor.sources.storage import stored
 
 TABLE_BITS = 27
 _BUCKET = 1 << 15  # bits in one value of Spark's bitmap functions
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 COUNTS = "lang string, phrase string, words int, code bigint, n bigint"
 
 #: Bytes after lower-casing A to Z, with every character that ends a piece of text replaced by a line feed.
@@ -56,9 +56,9 @@ def _dictionary(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple
     words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(ends_joined.astype(np.int64)), pa.py_buffer(joined))
     found = words.dictionary_encode()
     numbers = found.indices.to_numpy(zero_copy_only=False).astype(np.int64)
-    first = np.zeros(len(found.dictionary), dtype=np.int64)
-    first[numbers[::-1]] = np.arange(len(numbers))[::-1]
-    return numbers, found.dictionary, span_hashes(data, starts[first], ends[first])
+    _, places, letters = found.dictionary.buffers()
+    places = np.frombuffer(places, dtype=np.int64)[: len(found.dictionary) + 1]
+    return numbers, found.dictionary, span_hashes(np.frombuffer(letters, dtype=np.uint8)[: places[-1]], places[:-1], places[1:])
 
 
 def count_phrases(texts: pa.Array, max_words: int, known: np.ndarray | None = None,
@@ -70,8 +70,9 @@ def count_phrases(texts: pa.Array, max_words: int, known: np.ndarray | None = No
         starts, ends, first = word_spans(data, offsets)
         if not len(starts):
             continue
-        breaks = np.concatenate([[0], np.cumsum(data == 10)])[starts] + np.repeat(np.arange(len(first) - 1) * (len(data) + 1), np.diff(first))
-        together = np.append(breaks[1:] == breaks[:-1], False)  # with the next word
+        piece = np.searchsorted(np.flatnonzero(data == 10), starts)
+        together = np.append(piece[1:] == piece[:-1], False)  # with the next word
+        together[first[1:-1] - 1] = False
         word, names, codes = _dictionary(data, starts, ends)
         word_names, word_codes = names, codes
         if counted is None:
