@@ -108,9 +108,11 @@ def _equal_windows(docs: DataFrame, texts: DataFrame, items: DataFrame, size: in
     # Marks are stored before they are exploded: Spark would filter by copies of their long expression.
     whole = stored(with_marks(items.where((F.size("words") == size) if size < span else (F.size("words") >= span)), size), "decontamination")
     marks = stored(whole.select(F.explode("marks").alias("mark")).distinct(), "decontamination")
-    hit = stored(texts.select("row_key", F.explode(f"marks_{size}").alias("mark")).join(marks, "mark", "left_semi")
-                 .select("row_key").distinct(), "decontamination")
-    rows = docs.select(_row_key().alias("row_key"), "text").join(hit, "row_key", "left_semi").dropDuplicates(["row_key"])
+    # Eight bytes name a document here, so that the list stays short; one that is in it by chance has no equal window.
+    hit = stored(texts.select(F.xxhash64("row_key").alias("row"), F.explode(f"marks_{size}").alias("mark")).join(marks, "mark", "left_semi")
+                 .select("row").distinct(), "decontamination")
+    rows = docs.select(_row_key().alias("row_key"), "text").withColumn("row", F.xxhash64("row_key"))
+    rows = rows.join(hit, "row", "left_semi").dropDuplicates(["row_key"])
     rows = stored(with_marks(rows.select("row_key", _words().alias("words")), size), "decontamination")
     places = (rows.select("row_key", F.posexplode("marks").alias("start", "mark")).join(marks, "mark", "left_semi")
               .groupBy("row_key").agg(F.collect_list("start").alias("starts")))
