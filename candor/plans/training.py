@@ -12,8 +12,8 @@ from candor.operators import curves, metrics, segments, shapley
 from candor.operators.importance import variable_importance
 from candor.operators.prepare import first_records
 from candor.operators.scoring import ForestScorer, LinearScorer
-from candor.operators.training import fit_gbm, fit_glm, fit_tree_regressor
-from candor.plans.evaluate import prefix_losses, stopping_point
+from candor.operators.boosting import fit_boosted
+from candor.operators.training import fit_glm, fit_tree_regressor
 from candor.plans.explain import CURVE_FEATURE, _level_points, forest_scorer
 from candor.plans.tables import test_table, train_split
 from candor.schema import CREDIT
@@ -21,6 +21,7 @@ from candor.sources.storage import materialize, stored
 
 LABEL = CREDIT.label
 KEY = CREDIT.key
+REPAYMENT = tuple(f for f in CREDIT.categorical if f.startswith("PAY_"))
 
 
 def _write(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
@@ -29,8 +30,7 @@ def _write(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
 
 def gbm_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the boosted-tree classifier on the labelled train split; write its node table."""
-    nodes = fit_gbm(train_split(spark, data_dir, labelled=True))
-    return _write(nodes, spark, "gbm_fit_nodes")
+    return _best_gbm(spark, data_dir)
 
 
 def glm_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,15 +50,19 @@ def _evaluate_and_score(spark, data_dir, scorer, name):
     return _write(scored, spark, f"{name}_test_scores")
 
 
-def _best_gbm(spark, data_dir) -> DataFrame:
-    """Node table of a boosted model (at most 150 trees) cut at the prefix with the lowest validation
-    log loss, stopping after 5 trees without improvement."""
-    nodes = fit_gbm(train_split(spark, data_dir, labelled=True))
-    forest = Forest.from_dataframe(nodes)
-    losses = prefix_losses(train_split(spark, data_dir, "valid", labelled=True), ForestScorer(forest))
-    _stop, best = stopping_point(losses)
-    keep = forest.tree_ids[: max(best, 1)]
-    return _write(nodes.where(F.col("tree_id").isin(keep)), spark, "gbm_nodes_trained")
+def _best_gbm(spark, data_dir, increasing=()) -> DataFrame:
+    """Written node table of a boosted model (at most 150 trees). Fitting stops 5 trees after the lowest
+    validation log loss, and the trees up to there are kept."""
+    train, valid = (train_split(spark, data_dir, split, labelled=True) for split in ("train", "valid"))
+    return fit_boosted(train, valid, increasing=increasing)[0]
+
+
+def gbm_monotone_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit a boosted model whose risk never falls when a repayment status worsens; write its node table,
+    the valid and test metrics and the scored test table."""
+    nodes = _best_gbm(spark, data_dir, increasing=REPAYMENT)
+    _evaluate_and_score(spark, data_dir, ForestScorer(Forest.from_dataframe(nodes)), "gbm_monotone")
+    return nodes
 
 
 def gbm_train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:

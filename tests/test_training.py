@@ -1,26 +1,27 @@
 """Fitted MLlib models, once exported to tables, score exactly as MLlib does."""
 
+import os
+
 import pytest
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from candor.models.forest import Forest
 from candor.operators.scoring import ForestScorer
-from candor.operators.training import fit_gbm_model
-from candor.plans import tables, training
+from candor.operators import metrics
+from candor.operators.boosting import fit_boosted
+from candor.operators.importance import variable_importance
+from candor.plans import evaluate, tables, training
 from candor.schema import CREDIT
 
 
 def test_exported_boosted_trees_score_like_mllib(spark, small_dir):
-    train = tables.train_split(spark, small_dir, labelled=True)
-    nodes, model, enc = fit_gbm_model(train, max_trees=8, max_depth=3)
-    test = tables.test_table(spark, small_dir).withColumn("_row", F.monotonically_increasing_id())
-    ours = ForestScorer(Forest.from_dataframe(nodes)).with_scores(test.select("_row", *CREDIT.features))
-    theirs = model.transform(enc.vectors(test, extra=[F.col("_row")])).select(
-        "_row", vector_to_array("probability")[1].alias("mllib_p1")
-    )
-    diff = ours.join(theirs, "_row").select(F.max(F.abs(F.col("p1") - F.col("mllib_p1")))).first()[0]
-    assert diff < 1e-9
+    train, valid = (tables.train_split(spark, small_dir, split, labelled=True) for split in ("train", "valid"))
+    nodes, losses = fit_boosted(train, valid, max_trees=8, max_depth=3, patience=8)
+    best = losses.index(min(losses)) + 1
+    forest = Forest.from_dataframe(nodes)
+    assert len(forest.tree_ids) == best
+    # MLlib's own routing gave `losses`; the exported table must give the same after every tree.
+    assert evaluate.prefix_losses(valid, ForestScorer(forest)) == pytest.approx(losses[:best], abs=1e-12)
     covers = {(r.tree_id, r.node_id): r for r in nodes.collect()}
     assert {r.cover for r in covers.values() if r.node_id == 0} == {float(train.count())}
     for r in covers.values():
@@ -28,6 +29,43 @@ def test_exported_boosted_trees_score_like_mllib(spark, small_dir):
             assert covers[(r.tree_id, r.left_id)].cover + covers[(r.tree_id, r.right_id)].cover == r.cover
 
 
+def test_fitting_ends_soon_after_the_best_tree_and_ranks_well(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    train, valid = (tables.train_split(spark, folder, split, labelled=True) for split in ("train", "valid"))
+    nodes, losses = fit_boosted(train, valid)
+    best = losses.index(min(losses)) + 1
+    assert best < 145 and len(losses) == best + 5
+    test = tables.test_table(spark, folder).where(F.col(CREDIT.label).isNotNull()).withColumn("split", F.lit("test"))
+    scored = ForestScorer(Forest.from_dataframe(nodes)).with_scores(test)
+    assert metrics.binary_metrics(scored, "split", CREDIT.label, "p1", groups=["test"]).first()["auc"] >= 0.83
+    ranked = {r["rank"]: r["feature"] for r in variable_importance(nodes, CREDIT.features).collect()}
+    assert (ranked[1], ranked[2]) == ("PAY_0", "PAY_2")
+
+
+def test_learner_decides_where_numeric_nulls_go(spark, small_dir):
+    """Made-up rows: the default rate rises with the limit, and NULL limits are as bad as the highest or lowest."""
+    other = {f: F.lit(1) for f in CREDIT.categorical} | {f: F.lit(1.0) for f in CREDIT.numeric}
+    for null_defaults in (True, False):
+        limit = F.when(F.col("id") % 5 == 0, None).otherwise((F.col("id") % 100).cast("double"))
+        high = F.coalesce(limit > 50, F.lit(null_defaults))
+        rows = spark.range(2000).select(*[c.alias(f) for f, c in (other | {"LIMIT_BAL": limit, CREDIT.label: high.cast("int")}).items()])
+        nodes, _ = fit_boosted(rows, max_trees=3, max_depth=1, col_sample_rate=1.0)
+        roots = nodes.where("node_id = 0 and feature = 'LIMIT_BAL'").collect()
+        assert roots and all(r.na_left is not null_defaults for r in roots)
+
+
+def test_risk_never_falls_when_a_rising_feature_rises(spark, small_dir):
+    train, valid = (tables.train_split(spark, small_dir, split, labelled=True) for split in ("train", "valid"))
+    nodes, _ = fit_boosted(train, valid, max_trees=12, increasing=training.REPAYMENT)
+    scorer = ForestScorer(Forest.from_dataframe(nodes))
+    test = tables.test_table(spark, small_dir).select(*CREDIT.features)
+    for feature in training.REPAYMENT:
+        levels = sorted((r[0] for r in train.select(feature).distinct().collect() if r[0] is not None))
+        falls = scorer.with_perturbed(test, [{feature: str(v)} for v in levels]).select(
+            F.exists(F.sequence(F.lit(1), F.lit(len(levels) - 1)), lambda i: F.get("p1s", i) < F.get("p1s", i - 1) - 1e-12).alias("falls"))
+        assert falls.where("falls").count() == 0
+
+
 def test_surrogate_leaves_hold_the_mean_of_their_rows(spark, small_dir):
     report = training.surrogate_tree_report(spark, small_dir).collect()
     assert len(report) <= 15
