@@ -14,26 +14,25 @@ if in `right_levels`, else (NULL or unseen) the `na_left` way. The margin is the
 leaf values reached.
 
 Shapley contributions use path-dependent TreeSHAP (Lundberg, Erion and Lee 2018): for a leaf
-with value v whose path tests the distinct features U (|U| = d), let z_j be the product of the
-child-to-parent cover ratios at the splits on j and o_j be 1 when the row meets every path
-condition on j. The leaf adds v * prod(z) to the bias and, to feature i,
-v * (o_i - z_i) * sum over S in U minus i of |S|! (d-|S|-1)! / d! * prod_{S} o * prod_{rest} z.
-The value only depends on the pattern of o bits, so every leaf gets a table of at most 2^d
-rows, computed once per model (Yang 2021, Fast TreeSHAP).
+with value v whose path tests the distinct features U, let z_j be the product of the child-to-parent
+cover ratios at the splits on j and o_j be 1 when the row meets every path condition on j. The leaf adds
+v * prod(z) to the bias and, to feature i, v * (o_i - z_i) times the integral over t from 0 to 1 of the
+product over the other features of (1 - t) * z_j + t * o_j. That is a polynomial in t, so a few
+Gauss-Legendre points give it exactly, and the cost grows with the square of the features on a path.
 """
 
 from __future__ import annotations
 
 import math
-from itertools import combinations
 from dataclasses import dataclass
+from functools import wraps
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 MAX_MODEL_NODES = 2_000_000
-MAX_TREE_DEPTH = 30
 _CHUNK_CELLS = 1 << 21  # rows * trees * nodes evaluated at once, to bound task memory
 
 
@@ -120,10 +119,6 @@ class Forest:
         for tid in self.tree_ids:
             yield from self.trees[tid].values()
 
-    def subset(self, tree_ids) -> "Forest":
-        keep = set(tree_ids)
-        return Forest([n for n in self.nodes() if n.tree_id in keep])
-
     @property
     def used_features(self) -> list[str]:
         return sorted({n.feature for n in self.nodes() if not n.is_leaf and n.feature is not None})
@@ -131,14 +126,15 @@ class Forest:
     def walk(self, tree_id: int):
         """Nodes of a tree depth first, left before right, with parent id and depth."""
         tree = self.trees[tree_id]
-        stack = [(0, None, 0, None)]
+        stack, seen = [(0, None, 0, None)], set()
         while stack:
             nid, parent, depth, side = stack.pop()
+            if nid in seen:
+                raise ValueError(f"tree {tree_id} reaches node {nid} twice")
+            seen.add(nid)
             n = tree[nid]
             yield n, parent, depth, side
             if not n.is_leaf:
-                if depth >= MAX_TREE_DEPTH:
-                    raise ValueError(f"tree {tree_id} is deeper than {MAX_TREE_DEPTH}")
                 stack.append((n.right_id, nid, depth + 1, "R"))
                 stack.append((n.left_id, nid, depth + 1, "L"))
 
@@ -165,6 +161,18 @@ def _canonical_int(text: str):
     return v if str(v) == text else None
 
 
+def _once_per_record(evaluate):
+    """Evaluate equal records once: a few accounts often send most of a batch."""
+
+    @wraps(evaluate)
+    def run(self, X, *args):
+        records = np.ascontiguousarray(X).view(np.dtype((np.void, X.itemsize * X.shape[1]))).ravel()
+        _, first, which = np.unique(records, return_index=True, return_inverse=True)
+        return evaluate(self, X[first], *args)[which]
+
+    return run
+
+
 class CompiledForest:
     """NumPy arrays of a forest, padded to (trees, nodes) and evaluated batch by batch."""
 
@@ -183,75 +191,49 @@ class CompiledForest:
         M = max(len(s) for s in slots) if slots else 1
         V = max([len(v) for v in self.vocab.values()] + [1])
         self.T, self.M, self.V = T, M, V
-        self.slot_of = [{nid: i for i, nid in enumerate(s)} for s in slots]
-        self.node_of = [list(s) for s in slots]
-        feat = np.full((T, M), -1, dtype=np.int64)
-        thr = np.zeros((T, M))
-        incl = np.zeros((T, M), dtype=bool)
-        nal = np.zeros((T, M), dtype=bool)
-        iscat = np.zeros((T, M), dtype=bool)
-        left = np.tile(np.arange(M), (T, 1))
-        right = np.tile(np.arange(M), (T, 1))
-        value = np.zeros((T, M))
-        cover = np.zeros((T, M))
-        lmask = np.zeros((T, M, V), dtype=bool)
-        rmask = np.zeros((T, M, V), dtype=bool)
-        depth = 0
+        slot_of = [{nid: i for i, nid in enumerate(s)} for s in slots]
+        self.node_ids = np.full((T, M), -1, dtype=np.int64)
+        feat = np.full(T * M, -1, dtype=np.int64)
+        self.left, self.right = np.tile(np.arange(M), (T, 1)), np.tile(np.arange(M), (T, 1))
+        self.value, self.cover = np.zeros((T, M)), np.zeros((T, M))
+        numeric, levels = [], []  # (node, feature, threshold, inclusive, NULL left), (node, feature, left by level code)
+        steps: list[list] = []  # by depth: (child, parent, whether the child is the left one)
+        leaves = []
         for ti, tid in enumerate(self.tree_ids):
-            tree = forest.trees[tid]
-            for n, _parent, d, _side in forest.walk(tid):
-                depth = max(depth, d)
-                s = self.slot_of[ti][n.node_id]
-                cover[ti, s] = n.cover
+            self.node_ids[ti, : len(slots[ti])] = slots[ti]
+            for n, parent, depth, side in forest.walk(tid):
+                s = slot_of[ti][n.node_id]
+                at = ti * M + s
+                self.cover[ti, s] = n.cover
+                if parent is not None:
+                    steps.extend([] for _ in range(depth - len(steps)))
+                    steps[depth - 1].append((at, ti * M + slot_of[ti][parent], side == "L"))
                 if n.is_leaf:
-                    value[ti, s] = 0.0 if n.value is None else float(n.value)
+                    self.value[ti, s] = 0.0 if n.value is None else float(n.value)
+                    leaves.append(at)
                     continue
-                if n.left_id not in tree or n.right_id not in tree:
-                    raise ValueError(f"tree {tid} node {n.node_id} points to a missing child")
-                feat[ti, s] = self.fidx[n.feature] if n.feature is not None else self.nan_col
-                nal[ti, s] = n.na_left
-                left[ti, s] = self.slot_of[ti][n.left_id]
-                right[ti, s] = self.slot_of[ti][n.right_id]
+                feat[at] = self.nan_col if n.feature is None else self.fidx[n.feature]
+                self.left[ti, s], self.right[ti, s] = slot_of[ti][n.left_id], slot_of[ti][n.right_id]
                 if n.feature is None:
-                    continue
-                if n.is_categorical:
-                    iscat[ti, s] = True
-                    if self.kinds.get(n.feature) != "categorical":
-                        continue  # a level test on a numeric input: no level matches
-                    codes = {lv: i for i, lv in enumerate(self.vocab.get(n.feature, []))}
-                    for lv in n.left_levels:
-                        lmask[ti, s, codes[lv]] = True
-                    for lv in n.right_levels:
-                        rmask[ti, s, codes[lv]] = True
+                    numeric.append((at, self.nan_col, 0.0, False, n.na_left))
+                elif n.is_categorical:
+                    goes_left = np.full(V + 1, n.na_left)  # the last code stands for NULL and unseen levels
+                    if self.kinds.get(n.feature) == "categorical":
+                        codes = {lv: i for i, lv in enumerate(self.vocab[n.feature])}
+                        goes_left[[codes[lv] for lv in n.right_levels]] = False
+                        goes_left[[codes[lv] for lv in n.left_levels]] = True
+                    levels.append((at, self.fidx[n.feature], goes_left))
                 else:
-                    thr[ti, s] = float(n.threshold)
-                    incl[ti, s] = n.left_inclusive
-        self.depth = depth
-        self.feat, self.thr, self.incl, self.nal, self.iscat = feat, thr, incl, nal, iscat
-        self.left, self.right, self.value, self.cover = left, right, value, cover
-        self.lmask, self.rmask = lmask, rmask
-        self.feat_safe = np.where(feat >= 0, feat, 0)
-        uses = np.zeros((len(features) + 1, T), dtype=bool)
-        for ti in range(T):
-            for f in set(feat[ti][feat[ti] >= 0].tolist()):
-                uses[f, ti] = True
-        self.uses = uses
-        flat = np.arange(T * M).reshape(T, M)
-        num = (feat >= 0) & ~iscat
-        cat = iscat
-        self.num_idx = flat[num]
-        self.num_feat, self.num_thr = feat[num], thr[num]
-        self.num_incl, self.num_nal = incl[num], nal[num]
-        self.cat_idx = flat[cat]
-        self.cat_feat, self.cat_nal = feat[cat], nal[cat]
-        self.bit_levels = V <= 62
-        if self.bit_levels:
-            weights = np.left_shift(np.int64(1), np.arange(V, dtype=np.int64))
-            self.cat_lbits = (lmask[cat] * weights).sum(axis=1).astype(np.int64)
-            self.cat_rbits = (rmask[cat] * weights).sum(axis=1).astype(np.int64)
-        else:
-            self.cat_lmask, self.cat_rmask = lmask[cat], rmask[cat]
-        self._shap = None
+                    numeric.append((at, self.fidx[n.feature], float(n.threshold), n.left_inclusive, n.na_left))
+        self.depth = len(steps)
+        self.steps = [tuple(np.array(column) for column in zip(*level)) for level in steps]
+        self.feat, self.leaf_slots = feat, np.array(leaves, dtype=np.int64)
+        self.num_idx, self.num_feat = (np.array([n[k] for n in numeric], dtype=np.int64) for k in (0, 1))
+        self.num_thr = np.array([n[2] for n in numeric], dtype=float)
+        self.num_incl, self.num_nal = (np.array([n[k] for n in numeric], dtype=bool) for k in (3, 4))
+        self.cat_idx, self.cat_feat = (np.array([n[k] for n in levels], dtype=np.int64) for k in (0, 1))
+        self.cat_left = np.array([n[2] for n in levels], dtype=bool).ravel()
+        self._paths = None
 
     # ---- input encoding -------------------------------------------------------------
     def encode(self, batch: pa.RecordBatch) -> np.ndarray:
@@ -302,15 +284,15 @@ class CompiledForest:
         return float(value)
 
     # ---- routing ----------------------------------------------------------------------
-    def chunk_rows(self) -> int:
-        return max(64, _CHUNK_CELLS // max(1, self.T * self.M))
-
-    def go_left(self, X: np.ndarray, trees=None) -> np.ndarray:
-        """Boolean (rows, trees, nodes): whether each row goes left at each split node (leaf
-        slots are False). Only real split nodes are evaluated; a categorical split tests
-        the row's level code against bit masks of its left and right level sets."""
-        n = X.shape[0]
-        gl = np.zeros((n, self.T * self.M), dtype=bool)
+    def _chunks(self, X: np.ndarray, cells: int | None = None):
+        """Slices of rows, sized so that `cells` values for each row stay within task memory."""
+        step = max(16, _CHUNK_CELLS // max(1, cells or self.T * self.M))
+        for s in range(0, X.shape[0], step):
+            yield slice(s, s + step)
+
+    def go_left(self, X: np.ndarray) -> np.ndarray:
+        """Whether each row goes left at each split node, (rows, trees * nodes); False at leaves."""
+        gl = np.zeros((X.shape[0], self.T * self.M), dtype=bool)
         if len(self.num_idx):
             x = X[:, self.num_feat]
             with np.errstate(invalid="ignore"):
@@ -318,154 +300,141 @@ class CompiledForest:
             gl[:, self.num_idx] = np.where(np.isnan(x), self.num_nal, lt)
         if len(self.cat_idx):
             x = X[:, self.cat_feat]
-            missing = np.isnan(x) | (x < 0) | (x >= self.V)
-            if self.bit_levels:
-                code = np.where(missing, 63, x).astype(np.int64)
-                lb = np.right_shift(self.cat_lbits, code) & 1
-                rb = np.right_shift(self.cat_rbits, code) & 1
-                gl[:, self.cat_idx] = np.where(lb == 1, True, np.where(rb == 1, False, self.cat_nal))
-            else:
-                code = np.where(missing, 0, x).astype(np.int64)
-                rows = np.arange(len(self.cat_idx))[None, :]
-                lm = self.cat_lmask[rows, code] & ~missing
-                rm = self.cat_rmask[rows, code] & ~missing
-                gl[:, self.cat_idx] = np.where(lm, True, np.where(rm, False, self.cat_nal))
-        gl = gl.reshape(n, self.T, self.M)
-        return gl if trees is None else gl[:, trees]
-
-    def route(self, gl: np.ndarray, trees=None, forced=None) -> np.ndarray:
-        """Leaf slot reached in each chosen tree, (rows, trees). `gl` covers all trees;
-        `forced` = (mask, directions), both (chosen trees, nodes), overrides the direction
-        at some nodes for every row. Walks by flat gathers along each row's path only."""
-        n = gl.shape[0]
-        tsel = np.arange(self.T) if trees is None else np.asarray(trees)
-        t = len(tsel)
+            code = np.where((x >= 0) & (x < self.V), x, self.V).astype(np.int64)  # NaN compares false
+            gl[:, self.cat_idx] = self.cat_left[np.arange(len(self.cat_idx)) * (self.V + 1) + code]
+        return gl
+
+    def route(self, gl: np.ndarray) -> np.ndarray:
+        """Leaf slot reached in each tree, (rows, trees), by gathers along each row's path only."""
         flat = gl.reshape(-1)
-        row_base = (np.arange(n)[:, None] * self.T + tsel[None, :]) * self.M
-        tree_base = (np.arange(t) * self.M)[None, :]
-        left = self.left[tsel].reshape(-1)
-        right = self.right[tsel].reshape(-1)
-        if forced is not None:
-            fmask, fdir = forced[0].reshape(-1), forced[1].reshape(-1)
-        node = np.zeros((n, t), dtype=np.int64)
+        tree = np.arange(self.T)[None, :] * self.M
+        row = np.arange(gl.shape[0])[:, None] * (self.T * self.M) + tree
+        left, right = self.left.reshape(-1), self.right.reshape(-1)
+        node = np.zeros((gl.shape[0], self.T), dtype=np.int64)
         for _ in range(self.depth):
-            g = flat[row_base + node]
-            lin = tree_base + node
-            if forced is not None:
-                g = np.where(fmask[lin], fdir[lin], g)
-            node = np.where(g, left[lin], right[lin])
+            node = np.where(flat[row + node], left[tree + node], right[tree + node])
         return node
 
-    def leaf_values(self, leaf: np.ndarray, trees=None) -> np.ndarray:
-        value = self.value if trees is None else self.value[trees]
-        return value[np.arange(value.shape[0])[None, :], leaf]
-
-    def _chunks(self, X):
-        step = self.chunk_rows()
-        for s in range(0, X.shape[0], step):
-            yield s, X[s : s + step]
+    def _tree_values(self, gl: np.ndarray) -> np.ndarray:
+        return self.value[np.arange(self.T)[None, :], self.route(gl)]
 
+    @_once_per_record
     def margin(self, X: np.ndarray) -> np.ndarray:
         out = np.zeros(X.shape[0])
-        for s, x in self._chunks(X):
-            out[s : s + len(x)] = self.leaf_values(self.route(self.go_left(x))).sum(axis=1)
+        for rows in self._chunks(X):
+            out[rows] = self._tree_values(self.go_left(X[rows])).sum(axis=1)
         return out
 
+    @_once_per_record
     def tree_values(self, X: np.ndarray) -> np.ndarray:
         """Each tree's output, (rows, trees)."""
         out = np.zeros((X.shape[0], self.T))
-        for s, x in self._chunks(X):
-            out[s : s + len(x)] = self.leaf_values(self.route(self.go_left(x)))
+        for rows in self._chunks(X):
+            out[rows] = self._tree_values(self.go_left(X[rows]))
         return out
 
+    @_once_per_record
     def leaves(self, X: np.ndarray) -> np.ndarray:
         """Node id of the leaf reached in each tree, (rows, trees)."""
         out = np.zeros((X.shape[0], self.T), dtype=np.int64)
-        node_of = np.full((self.T, self.M), -1, dtype=np.int64)
-        for ti, ids in enumerate(self.node_of):
-            node_of[ti, : len(ids)] = ids
-        for s, x in self._chunks(X):
-            slot = self.route(self.go_left(x))
-            out[s : s + len(x)] = node_of[np.arange(self.T)[None, :], slot]
+        for rows in self._chunks(X):
+            out[rows] = self.node_ids[np.arange(self.T)[None, :], self.route(self.go_left(X[rows]))]
         return out
 
-    def perturbed_margins(self, X: np.ndarray, settings) -> np.ndarray:
-        """Margins with features forced to fixed values, (rows, settings). Each setting is a
-        dict {feature: encoded value}; only the trees that split on those features are
-        routed again, since the others do not change, and at their nodes on the forced
-        features the direction is the same for every row."""
-        S = len(settings)
-        out = np.zeros((X.shape[0], S))
+    # ---- forced features ----------------------------------------------------------------
+    def _reached(self, gl: np.ndarray, free: np.ndarray, steps) -> np.ndarray:
+        """Whether each row meets all conditions above each node, those at `free` nodes aside. `gl` and the
+        result are (trees * nodes, rows); only nodes that `steps` lead to are looked at."""
+        found = np.ones(gl.shape, dtype=bool)
+        for child, parent, side in steps:
+            found[child] = found[parent] & ((gl[parent] == side) | free[parent][:, None])
+        return found
+
+    def forced(self, settings) -> list[tuple]:
+        """Prepare `forced_margins`: settings that force the same features share one set of leaves and
+        the value of each leaf under each setting. A setting is a dict {feature: encoded value}."""
+        groups: dict[tuple, list[int]] = {}
+        for k, setting in enumerate(settings):
+            groups.setdefault(tuple(sorted(setting)), []).append(k)
         plans = []
-        probe = np.zeros((1, len(self.features) + 1))
-        probe[0, self.nan_col] = np.nan
-        for setting in settings:
-            fids = [self.fidx[f] for f in setting]
-            trees = np.nonzero(self.uses[fids].any(axis=0))[0] if fids else np.array([], dtype=np.int64)
-            if len(trees) == 0:
-                plans.append((trees, None, None))
-                continue
-            xs = probe.copy()
-            for f, v in setting.items():
-                xs[0, self.fidx[f]] = v
-            const = self.go_left(xs, trees)[0]
-            on_f = np.isin(self.feat[trees], fids)
-            plans.append((trees, on_f, const))
-        for s, x in self._chunks(X):
-            gl = self.go_left(x)
-            vals = self.leaf_values(self.route(gl))
-            base = vals.sum(axis=1)
-            for k, (trees, on_f, const) in enumerate(plans):
-                if on_f is None:
-                    out[s : s + len(x), k] = base
-                    continue
-                leaf = self.route(gl, trees, forced=(on_f, const))
-                new = self.leaf_values(leaf, trees).sum(axis=1)
-                out[s : s + len(x), k] = base - vals[:, trees].sum(axis=1) + new
+        for names, members in groups.items():
+            on = np.isin(self.feat, [self.fidx[f] for f in names])
+            trees = on.reshape(self.T, self.M).any(axis=1)
+            leaves = self.leaf_slots[trees[self.leaf_slots // self.M]]
+            used = [trees[child // self.M] for child, _, _ in self.steps]
+            steps = [(child[keep], parent[keep], side[keep][:, None]) for keep, (child, parent, side) in zip(used, self.steps)]
+            probe = np.full((len(members), len(self.features) + 1), np.nan)
+            for row, k in enumerate(members):
+                for f, v in settings[k].items():
+                    probe[row, self.fidx[f]] = v
+            meets = self._reached(self.go_left(probe).T, ~on, steps)[leaves].T
+            plans.append((members, on, trees, steps, leaves, meets * self.value.reshape(-1)[leaves]))
+        return plans
+
+    @_once_per_record
+    def forced_margins(self, X: np.ndarray, plans: list[tuple]) -> np.ndarray:
+        """Margins with features forced to fixed values, (rows, settings). A row's leaf under a setting is
+        the one where the row meets the conditions on all other features and the setting meets the rest. So
+        trees are walked once for each set of forced features, and each setting costs one product."""
+        out = np.zeros((X.shape[0], sum(len(members) for members, *_ in plans)))
+        for rows in self._chunks(X):
+            gl = self.go_left(X[rows])
+            values, gl = self._tree_values(gl), np.ascontiguousarray(gl.T)
+            for members, on, trees, steps, leaves, leaf_values in plans:
+                passes = self._reached(gl, on, steps)[leaves].astype(float)
+                out[rows, members] = values[:, ~trees].sum(axis=1)[:, None] + (leaf_values @ passes).T
         return out
 
+    def perturbed_margins(self, X: np.ndarray, settings) -> np.ndarray:
+        return self.forced_margins(X, self.forced(settings))
+
     # ---- Shapley contributions ----------------------------------------------------------
-    def shap_tables(self):
-        if self._shap is None:
-            self._shap = _ShapTables(self)
-        return self._shap
-
-    def _leaf_patterns(self, X: np.ndarray, width: int):
-        """(start, end, pattern) for chunks of rows: which of a leaf's path features let the row pass,
-        as bits, (rows, leaves). `width` is the number of cells a caller needs per leaf."""
-        tab = self.shap_tables()
-        step = max(16, _CHUNK_CELLS // max(1, tab.L * (tab.P + tab.D + width) + self.T * self.M))
-        leaves = np.arange(tab.L)
-        for s in range(0, X.shape[0], step):
-            x = X[s : s + step]
-            n = len(x)
-            gl = self.go_left(x).reshape(n, self.T * self.M)
-            gl = np.concatenate([gl, np.ones((n, 1), dtype=bool)], axis=1)
-            ok = gl[:, tab.step_slot] == tab.step_dir  # (n, L, P)
-            o = np.ones((n, tab.L, tab.D), dtype=bool)
-            for p in range(tab.P):
-                o[:, leaves, tab.step_k[:, p]] &= ok[:, :, p]
-            yield s, s + n, ((o & tab.valid) * tab.bits).sum(axis=2)
+    def shap_tables(self) -> "_Paths":
+        if self._paths is None:
+            self._paths = _Paths(self)
+        return self._paths
 
+    @_once_per_record
     def contributions(self, X: np.ndarray) -> np.ndarray:
         """Shapley contributions, (rows, features); the bias is `shap_tables().bias`."""
-        tab = self.shap_tables()
-        F = len(self.features)
-        out = np.zeros((X.shape[0], F))
-        for s, e, pattern in self._leaf_patterns(X, tab.D):
-            contrib = tab.phi[np.arange(tab.L)[None, :], pattern]  # (n, L, D)
-            out[s:e] = (contrib.reshape(e - s, tab.L * tab.D) @ tab.onehot)[:, :F]
+        paths = self.shap_tables()
+        out = np.zeros((X.shape[0], len(self.features)))
+        for rows in self._chunks(X, 16 * paths.D * paths.L):
+            met = paths.met(self.go_left(X[rows]))
+            total = np.zeros(met.shape)
+            for t, weight in zip(*_quadrature(paths.D - 1)):
+                g = met * t  # (features of a path, leaves, rows)
+                g += paths.z * (1 - t)
+                before = [np.full(g.shape[1:], weight)]
+                for k in range(paths.D - 1):
+                    before.append(before[k] * g[k])
+                after = None
+                for k in range(paths.D - 1, -1, -1):
+                    total[k] += before[k] if after is None else before[k] * after
+                    after = g[k] if after is None else after * g[k]
+            total *= (met - paths.z) * paths.values
+            paths.add_up(total.reshape(paths.D * paths.L, -1), paths.feature, out[rows])
         return out
 
+    @_once_per_record
     def interactions(self, X: np.ndarray) -> np.ndarray:
         """Shapley interactions, (rows, pairs of features in the order of `feature_pairs`)."""
-        tab = self.shap_tables()
-        values, places = tab.pair_tables(len(self.features))
-        width = values.shape[2]
-        out = np.zeros((X.shape[0], places.shape[1]))
-        for s, e, pattern in self._leaf_patterns(X, width):
-            found = values[np.arange(tab.L)[None, :], pattern]  # (n, L, pairs of a leaf)
-            out[s:e] = found.reshape(e - s, tab.L * width) @ places
+        paths = self.shap_tables()
+        out = np.zeros((X.shape[0], len(self.feature_pairs)))
+        pairs = list(combinations(range(paths.D), 2))
+        for rows in self._chunks(X, (4 * paths.D + len(pairs)) * paths.L):
+            met = paths.met(self.go_left(X[rows]))
+            total = np.zeros((len(pairs), *met.shape[1:]))
+            for t, weight in zip(*_quadrature(paths.D - 2)):
+                g = paths.z * (1 - t) + t * met
+                for q, pair in enumerate(pairs):
+                    rest = [k for k in range(paths.D) if k not in pair]
+                    total[q] += weight * g[rest].prod(axis=0)
+            gain = met - paths.z
+            for q, (a, b) in enumerate(pairs):
+                total[q] *= gain[a] * gain[b] * paths.values
+            if pairs:
+                paths.add_up(total.reshape(len(pairs) * paths.L, -1), paths.pair, out[rows])
         return out
 
     @property
@@ -479,131 +448,72 @@ def _number_level(v) -> str:
     return str(v)
 
 
-class _ShapTables:
-    """Per-leaf TreeSHAP tables of a compiled forest."""
+def _quadrature(degree: int) -> tuple[np.ndarray, np.ndarray]:
+    """Gauss-Legendre points and weights on [0, 1], exact for polynomials of this degree."""
+    points, weights = np.polynomial.legendre.leggauss(max(degree, 0) // 2 + 1)
+    return (points + 1) / 2, weights / 2
+
+
+class _Paths:
+    """The leaves of a forest, each with the features that its path tests.
+
+    D is the largest number of features on a path, L the number of leaves. Shorter paths are filled up
+    with features that every row meets and that count for nothing.
+    """
 
     def __init__(self, cf: CompiledForest):
-        leaves = []  # (tree index, value, [(feature idx, z, [(flat slot, dir)])])
-        bias = 0.0
+        leaves = []  # (value, {feature: [z, [(node, left)]]})
+        self.bias = 0.0
         for ti in range(cf.T):
-            stack = [(0, [])]
+            stack = [(0, 1.0, {})]
             while stack:
-                slot, path = stack.pop()
-                f = cf.feat[ti, slot]
+                slot, scale, path = stack.pop()
+                f = int(cf.feat[ti * cf.M + slot])
                 if f < 0:
-                    groups: dict[int, list] = {}
-                    scale = 1.0
-                    for fi, z, cond in path:
-                        if fi < 0:
-                            scale *= z
-                            continue
-                        g = groups.setdefault(fi, [1.0, []])
-                        g[0] *= z
-                        g[1].append(cond)
-                    feats = list(groups.items())
-                    v = cf.value[ti, slot] * scale
-                    bias += v * math.prod(g[0] for _, g in feats)
-                    leaves.append((v, [(fi, g[0], g[1]) for fi, g in feats]))
+                    value = cf.value[ti, slot] * scale
+                    self.bias += value * math.prod(z for z, _ in path.values())
+                    leaves.append((value, path))
                     continue
-                cover = self._cover(cf, ti, slot)
-                for child, went_left in ((cf.left[ti, slot], True), (cf.right[ti, slot], False)):
-                    cc = self._cover(cf, ti, child)
-                    z = cc / cover if cover > 0 else 0.0
+                cover = cf.cover[ti, slot]
+                for child, side in ((cf.left[ti, slot], True), (cf.right[ti, slot], False)):
+                    share = float(cf.cover[ti, child] / cover) if cover > 0 else 0.0
                     if f == cf.nan_col:  # a split on no feature: both children, by cover
-                        stack.append((child, path + [(-1, z, None)]))
-                    else:
-                        stack.append((child, path + [(int(f), z, (ti * cf.M + slot, went_left))]))
-        L = max(1, len(leaves))
-        D = max([len(p) for _, p in leaves] + [1])
-        C = max([len(c) for _, p in leaves for _, _, c in p] + [1])
-        pad = cf.T * cf.M  # index of the all-true column
-        F = len(cf.features)
-        cond_slot = np.full((L, D, C), pad, dtype=np.int64)
-        cond_dir = np.ones((L, D, C), dtype=bool)
-        phi = np.zeros((L, 1 << D, D))
-        onehot = np.zeros((L * D, F + 1))
-        for li, (v, path) in enumerate(leaves):
-            d = len(path)
-            for k in range(D):
-                if k < d:
-                    fi, _z, conds = path[k]
-                    for c, (flat, went_left) in enumerate(conds):
-                        cond_slot[li, k, c] = flat
-                        cond_dir[li, k, c] = went_left
-                    onehot[li * D + k, fi] = 1.0
-                else:
-                    cond_dir[li, k, 0] = False  # padded feature: its bit is always 0
-                    onehot[li * D + k, F] = 1.0
-            if d:
-                phi[li, : 1 << d, :d] = _leaf_table(v, np.array([p[1] for p in path]))
-        P = max([sum(len(c) for _, _, c in p) for _, p in leaves] + [1])
-        step_slot = np.full((L, P), pad, dtype=np.int64)
-        step_dir = np.ones((L, P), dtype=bool)
-        step_k = np.zeros((L, P), dtype=np.int64)
-        valid = np.zeros((L, D), dtype=bool)
-        for li, (_v, path) in enumerate(leaves):
-            j = 0
-            for k, (_fi, _z, conds) in enumerate(path):
-                valid[li, k] = True
-                for flat, went_left in conds:
-                    step_slot[li, j], step_dir[li, j], step_k[li, j] = flat, went_left, k
-                    j += 1
-        self.L, self.D, self.C, self.P = L, D, C, P
-        self.step_slot, self.step_dir, self.step_k = step_slot, step_dir, step_k
-        self.valid = valid[None, :, :]
-        self.phi, self.onehot = phi, onehot
-        self.bits = (1 << np.arange(D))[None, None, :]
-        del cond_slot, cond_dir
-        self.bias = float(bias)
-        self.paths = leaves
-
-    def pair_tables(self, features: int) -> tuple[np.ndarray, np.ndarray]:
-        """Interactions of each leaf's pairs for every pattern, (L, 2^D, pairs of D), and the matrix
-        that adds them up by pair of features."""
-        number = {pair: k for k, pair in enumerate(combinations(range(features), 2))}
-        width = max(1, self.D * (self.D - 1) // 2)
-        values = np.zeros((self.L, 1 << self.D, width))
-        places = np.zeros((self.L * width, len(number)))
-        for li, (v, path) in enumerate(self.paths):
-            table = _leaf_pairs(v, np.array([z for _, z, _ in path]))
-            values[li, : table.shape[0], : table.shape[1]] = table
-            for q, (a, b) in enumerate(combinations([fi for fi, _, _ in path], 2)):
-                places[li * width + q, number[min(a, b), max(a, b)]] = 1.0
-        return values, places
+                        stack.append((child, scale * share, path))
+                        continue
+                    z, steps = path.get(f, (1.0, ()))
+                    stack.append((child, scale, path | {f: (z * share, (*steps, (ti * cf.M + slot, side)))}))
+        self.bias = float(self.bias)
+        self.L = L = max(1, len(leaves))
+        self.D = D = max([len(p) for _, p in leaves] + [1])
+        self.z, self.values = np.ones((D, L, 1)), np.zeros((L, 1))
+        self.feature = np.full((D, L), -1, dtype=np.int64)
+        steps: list[list] = []  # the n-th condition of each feature on a path: (place, leaf, node, left)
+        for leaf, (value, path) in enumerate(leaves):
+            self.values[leaf] = value
+            for k, (f, (z, conditions)) in enumerate(path.items()):
+                self.z[k, leaf], self.feature[k, leaf] = z, f
+                steps.extend([] for _ in range(len(conditions) - len(steps)))
+                for n, (node, side) in enumerate(conditions):
+                    steps[n].append((k, leaf, node, side))
+        self.steps = [tuple(np.array(column) for column in zip(*level)) for level in steps]
+        number = {pair: k for k, pair in enumerate(combinations(range(len(cf.features)), 2))}
+        self.pair = np.array([[number.get((min(a, b), max(a, b)), -1) for a, b in zip(self.feature[i], self.feature[j])]
+                              for i, j in combinations(range(D), 2)], dtype=np.int64)
+
+    def met(self, gl: np.ndarray) -> np.ndarray:
+        """1.0 where a row meets all conditions of a path on a feature, else 0.0; (D, L, rows)."""
+        gl = np.ascontiguousarray(gl.T)
+        found = np.ones((self.D, self.L, gl.shape[1]), dtype=bool)
+        for k, leaf, node, side in self.steps:
+            found[k, leaf] &= gl[node] == side[:, None]
+        return found.astype(float)
 
     @staticmethod
-    def _cover(cf, ti, slot):
-        return float(cf.cover[ti, slot])
-
-
-def _leaf_table(v: float, z: np.ndarray) -> np.ndarray:
-    """Contributions of one leaf for every pattern of o bits, (2^d, d)."""
-    d = len(z)
-    w = np.array([math.factorial(k) * math.factorial(d - k - 1) / math.factorial(d) for k in range(d)])
-    out = np.zeros((1 << d, d))
-    for p in range(1 << d):
-        o = np.array([(p >> k) & 1 for k in range(d)], dtype=float)
-        for i in range(d):
-            poly = np.array([1.0])
-            for j in range(d):
-                if j != i:
-                    poly = np.convolve(poly, np.array([z[j], o[j]]))
-            out[p, i] = v * (o[i] - z[i]) * float(np.dot(w[: len(poly)], poly))
-    return out
-
-
-def _leaf_pairs(v: float, z: np.ndarray) -> np.ndarray:
-    """Interactions of one leaf's pairs of features for every pattern of o bits."""
-    d = len(z)
-    pairs = list(combinations(range(d), 2))
-    w = np.array([math.factorial(k) * math.factorial(d - k - 2) / math.factorial(d - 1) for k in range(d - 1)])
-    out = np.zeros((1 << d, len(pairs)))
-    for p in range(1 << d):
-        o = np.array([(p >> k) & 1 for k in range(d)], dtype=float)
-        for q, (a, b) in enumerate(pairs):
-            poly = np.array([1.0])
-            for j in range(d):
-                if j not in (a, b):
-                    poly = np.convolve(poly, np.array([z[j], o[j]]))
-            out[p, q] = v * (o[a] - z[a]) * (o[b] - z[b]) * float(np.dot(w, poly))
-    return out
+    def add_up(parts: np.ndarray, target: np.ndarray, out: np.ndarray) -> None:
+        """Add the rows of `parts` to the columns of `out` that `target` names; -1 names none."""
+        target = target.ravel()
+        order = np.argsort(target, kind="stable")
+        order = order[target[order] >= 0]
+        if len(order):
+            columns, starts = np.unique(target[order], return_index=True)
+            out[:, columns] += np.add.reduceat(parts[order], starts, axis=0).T

@@ -109,10 +109,10 @@ class ForestScorer:
 
     def with_perturbed(self, df: DataFrame, settings, name: str = "p1s") -> DataFrame:
         cf = self.compiled
-        encoded = [{f: cf.encode_value(f, v) for f, v in s.items()} for s in settings]
+        forced = cf.forced([{f: cf.encode_value(f, v) for f, v in s.items()} for s in settings])
 
         def compute(b):
-            m = cf.perturbed_margins(cf.encode(b), encoded)
+            m = cf.forced_margins(cf.encode(b), forced)
             return [_list_array(_np_sigmoid(m))]
 
         return map_batches(df, [StructField(name, ArrayType(DoubleType()))], compute)
@@ -130,10 +130,10 @@ class ForestScorer:
         """(k, mean_p1, stddev_p1, n) of the probabilities under each setting. A batch sends its
         count, sum and sum of squared deviations, not its rows."""
         cf = self.compiled
-        encoded = [{f: cf.encode_value(f, v) for f, v in s.items()} for s in settings]
+        forced = cf.forced([{f: cf.encode_value(f, v) for f, v in s.items()} for s in settings])
 
         def compute(b):
-            p = _np_sigmoid(cf.perturbed_margins(cf.encode(b), encoded))
+            p = _np_sigmoid(cf.forced_margins(cf.encode(b), forced))
             mean = p.mean(axis=0)
             return [pa.array(np.arange(p.shape[1], dtype=np.int32)), pa.array(np.full(p.shape[1], len(p))),
                     pa.array(mean), pa.array(((p - mean) ** 2).sum(axis=0))]

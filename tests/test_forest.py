@@ -174,3 +174,43 @@ def test_interactions_equal_brute_force_on_random_trees():
 def test_interactions_of_a_constant_are_zero():
     cf = Forest([node(0, 0, val=0.3, cov=10)]).compile(["x", "y"])
     assert np.allclose(cf.interactions(cf.encode(pa.RecordBatch.from_pydict({"x": pa.array([1.0]), "y": pa.array([2.0])}))), 0.0)
+
+
+def test_deep_trees_and_many_levels():
+    """A chain of 40 splits over a few features, and a split on 70 levels."""
+    rng = random.Random(3)
+    feats = ["a", "b", "c"]
+    nodes = []
+    for d in range(40):
+        nodes.append(node(0, 2 * d, feats[d % 3], thr=rng.choice([0.5, 1.5, 2.5]), na=d % 2 == 0, l=2 * d + 1, r=2 * d + 2, cov=2 ** 41 - d))
+        nodes.append(node(0, 2 * d + 1, val=rng.uniform(-1, 1), cov=1))
+        nodes[-2]["cover"] = 41 - d
+    nodes.append(node(0, 80, val=1.0, cov=1))
+    cf = Forest(nodes).compile(feats)
+    rows = [{f: rng.choice([None, 0.0, 1.0, 2.0, 3.0]) for f in feats} for _ in range(6)]
+    X = cf.encode(pa.RecordBatch.from_pydict({f: pa.array([r[f] for r in rows], pa.float64()) for f in feats}))
+    phi, tree = cf.contributions(X), {n["node_id"]: n for n in nodes}
+    assert np.allclose(phi.sum(axis=1) + cf.shap_tables().bias, cf.margin(X))
+    for r, x in enumerate(rows):
+        exact = _brute_shapley([tree], feats, x)
+        assert phi[r] == pytest.approx([float(exact[f]) for f in feats], abs=1e-9)
+
+    levels = [str(k) for k in range(70)]
+    wide = Forest([node(0, 0, "c", levels[::2], levels[1::2], na=False, l=1, r=2, cov=2), node(0, 1, val=1.0, cov=1), node(0, 2, val=-1.0, cov=1)])
+    cf = wide.compile(["c"], {"c": "categorical"})
+    found = cf.margin(cf.encode(pa.RecordBatch.from_pydict({"c": pa.array([0, 1, 68, 69, 70, None])})))
+    assert found.tolist() == [1, -1, 1, -1, -1, -1]
+
+
+def test_equal_records_are_evaluated_once(monkeypatch):
+    cf, X = tiny()
+    seen = []
+    monkeypatch.setattr(type(cf), "go_left", lambda self, rows, f=type(cf).go_left: (seen.append(len(rows)), f(self, rows))[1])
+    assert np.allclose(cf.margin(np.repeat(X, 500, axis=0)), np.repeat(MARGINS, 500))
+    assert np.allclose(cf.contributions(np.tile(X, (500, 1)))[:, 0], np.tile(PHI_PAY0, 500))
+    assert sum(seen) == 2 * len(X)
+
+
+def test_a_tree_that_loops_is_an_error():
+    with pytest.raises(ValueError):
+        Forest([node(0, 0, "x", thr=1.0, l=1, r=0, cov=2), node(0, 1, val=0.0, cov=1)]).compile(["x"])
