@@ -3,8 +3,7 @@
 - `level_grid`: the distinct non-NULL levels of categorical features, in numeric order.
 - `quantile_grid`: minimum, deciles and maximum of numeric features, by linear interpolation
   between order statistics (type 7 of Hyndman and Fan 1996), exact. Order statistics come
-  from distributed running counts over the distinct values (`running_totals`), never from
-  a whole column held in one task.
+  from counts per range of values, and only the ranges that hold one are sorted.
 - `quantile_grid_approx`: the same from mergeable quantile sketches, one pass, bounded memory.
 
 Grids are small (a few points per feature); `collect_points` brings one to the driver after
@@ -20,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from candor.functions.columns import level_text, number_text
-from candor.operators.ranking import running_totals
 from candor.sources.storage import materialize
 
 DECILES = tuple(i / 10 for i in range(11))
@@ -49,57 +47,37 @@ def level_grid(df: DataFrame, features) -> DataFrame:
     )
 
 
+def values_at_ranks(df: DataFrame, features, ranks, ranges: int = 64) -> DataFrame:
+    """(feature, n, at, x): the non-NULL values of each feature at the places `ranks(n)`, an array of
+    positions from 1 in sorted order; `at` is the place in that array. Values fall into ranges between
+    sketched quantiles, counts of the ranges tell which hold a wanted position, and only those are sorted."""
+    values = _long(df, features, "double").where(F.col("x").isNotNull())
+    bounds = values.groupBy("feature").agg(F.percentile_approx("x", [k / ranges for k in range(1, ranges)]).alias("bounds"))
+    placed = values.join(F.broadcast(materialize(bounds)), "feature").select(
+        "feature", "x", F.size(F.filter("bounds", lambda b: b < F.col("x"))).alias("range"))
+    every = Window.partitionBy("feature")  # a feature has few ranges
+    before = every.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = placed.groupBy("feature", "range").agg(F.count(F.lit(1)).alias("cnt")).select(
+        "feature", "range", "cnt", F.coalesce(F.sum("cnt").over(before), F.lit(0)).alias("before"), F.sum("cnt").over(every).alias("n"))
+    wanted = materialize(totals.select("*", F.posexplode(ranks(F.col("n"))).alias("at", "pos")).where(
+        (F.col("pos") > F.col("before")) & (F.col("pos") <= F.col("before") + F.col("cnt"))).drop("cnt"))
+    in_order = Window.partitionBy("feature", "range").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
+    chosen = placed.join(F.broadcast(wanted.select("feature", "range").distinct()), ["feature", "range"]).groupBy("feature", "range", "x").agg(
+        F.count(F.lit(1)).alias("cnt")).withColumn("upto", F.sum("cnt").over(in_order))
+    place = F.col("pos") - F.col("before")
+    return chosen.join(F.broadcast(wanted), ["feature", "range"]).where(
+        (place <= F.col("upto")) & (place > F.col("upto") - F.col("cnt"))).select("feature", "n", "at", "x")
+
+
 def quantile_grid(df: DataFrame, features, probs=DECILES, ranges: int = 64) -> DataFrame:
     """(feature, grid_pos, value_num): exact quantiles of the non-NULL values of each feature.
     Equal points are all kept; a feature with no value gives no rows."""
-    counts = (
-        _long(df, features, "double")
-        .where(F.col("x").isNotNull())
-        .groupBy("feature", "x")
-        .agg(F.count(F.lit(1)).alias("cnt"))
-    )
-    counts = materialize(counts)
-    cum = running_totals(counts, ["feature"], "x", ["cnt"], ranges=ranges)
-    cum = cum.withColumn("cum_before", F.col("cum_cnt") - F.col("cnt"))
-    sizes = counts.groupBy("feature").agg(F.sum("cnt").alias("n"))
-    targets = (
-        sizes.select(
-            "feature",
-            "n",
-            F.posexplode(F.array(*[F.lit(float(q)) for q in probs])).alias("grid_pos", "q"),
-        )
-        .withColumn("h", (F.col("n") - 1) * F.col("q"))
-        .withColumn("lo", F.floor("h").cast("bigint") + 1)
-        .withColumn("hi", F.least(F.col("lo") + 1, F.col("n")))
-        .withColumn("frac", F.col("h") - F.floor("h"))
-    )
-    ends = targets.select(
-        F.col("feature").alias("t_feature"),
-        "grid_pos",
-        "frac",
-        F.explode(
-            F.array(
-                F.struct(F.lit(0).alias("end"), F.col("lo").alias("pos")),
-                F.struct(F.lit(1).alias("end"), F.col("hi").alias("pos")),
-            )
-        ).alias("e"),
-    ).select("t_feature", "grid_pos", "frac", "e.end", "e.pos")
-    hits = cum.join(
-        F.broadcast(ends),
-        (F.col("feature") == F.col("t_feature")) & (F.col("cum_before") < F.col("pos")) & (F.col("pos") <= F.col("cum_cnt")),
-    ).select("feature", "grid_pos", "frac", "end", "x")
-    return (
-        hits.groupBy("feature", "grid_pos", "frac")
-        .agg(
-            F.max(F.when(F.col("end") == 0, F.col("x"))).alias("x_lo"),
-            F.max(F.when(F.col("end") == 1, F.col("x"))).alias("x_hi"),
-        )
-        .select(
-            "feature",
-            F.col("grid_pos").cast("int").alias("grid_pos"),
-            (F.col("x_lo") + F.col("frac") * (F.col("x_hi") - F.col("x_lo"))).alias("value_num"),
-        )
-    )
+    ends = values_at_ranks(df, features, lambda n: F.array(*[
+        F.least(F.floor((n - 1) * F.lit(float(q))) + step, n) for q in probs for step in (1, 2)]), ranges)
+    at = F.floor(F.col("at") / 2).cast("int").alias("grid_pos")
+    points = ends.groupBy("feature", "n", at).agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
+    h = (F.col("n") - 1) * F.element_at(F.array(*[F.lit(float(q)) for q in probs]), F.col("grid_pos") + 1)
+    return points.select("feature", "grid_pos", (F.col("lo") + (h - F.floor(h)) * (F.col("hi") - F.col("lo"))).alias("value_num"))
 
 
 def quantile_grid_approx(df: DataFrame, features, probs=DECILES, accuracy: int = 10_000) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candor.functions.columns import sigmoid
@@ -110,6 +110,16 @@ def gains_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.gains(_labelled_scores(spark, data_dir), ["model", "split"], LABEL, "p1")
 
 
+def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both models on valid and test: predicted against actual default rate in ten equal score bins."""
+    scored = _labelled_scores(spark, data_dir).withColumn("s", F.round("p1", 9))
+    bins = scored.groupBy("model", "split", F.least(F.floor(F.col("s") * 10), F.lit(9)).cast("int").alias("bin")).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(F.col(LABEL).cast("bigint")).alias("defaults"), F.avg("s").alias("mean_p1"))
+    bins = bins.withColumn("default_rate", F.col("defaults") / F.col("rows")).withColumn("gap", F.col("default_rate") - F.col("mean_p1"))
+    every = Window.partitionBy("model", "split")  # ten rows at most
+    return bins.withColumn("calibration_error", F.sum(F.abs("gap") * F.col("rows")).over(every) / F.sum("rows").over(every))
+
+
 # ---- early stopping -----------------------------------------------------------------------
 def prefix_losses(rows: DataFrame, scorer: ForestScorer, label: str = LABEL) -> list[float]:
     """Mean log loss of every prefix of the ensemble's trees (1, 2, ... trees) on `rows`,

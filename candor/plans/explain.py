@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from candor.functions.columns import sigmoid
 from candor.models.forest import Forest
 from candor.models.linear import LinearModel
-from candor.operators import curves, grids, segments, shapley
+from candor.operators import curves, effects, grids, segments, shapley, uncertainty
 from candor.operators.grids import collect_points
 from candor.operators.importance import coefficient_report, variable_importance
 from candor.operators.scoring import ForestScorer, LinearScorer
@@ -179,6 +179,13 @@ def pdp_two_way(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(F.col("first").alias("pay_0"), F.col("second").alias("pay_2"), "mean_p1", "n", "interaction")
 
 
+def accumulated_local_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boosted model: how each numeric feature and repayment status moves p1 among rows near its value."""
+    test = test_table(spark, data_dir)
+    statuses = [f for f in CREDIT.categorical if f.startswith("PAY_")]
+    return effects.accumulated_effects(test, forest_scorer(spark, data_dir), effects.interval_ends(test, statuses, CREDIT.numeric))
+
+
 def grid_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows behind each PAY_0 level and each LIMIT_BAL decile bucket."""
     test = test_table(spark, data_dir)
@@ -283,6 +290,12 @@ def glm_coefficient_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return coefficient_report(read_coefficients(spark, data_dir))
 
 
+def glm_standard_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How sure each coefficient of the logistic model is, given the labelled rows of the train split."""
+    rows = train_split(spark, data_dir, labelled=True).select(*CREDIT.features)
+    return uncertainty.coefficient_errors(rows, read_coefficients(spark, data_dir))
+
+
 def _segments(spark, data_dir, tree_ids=None):
     nodes = read_nodes(spark, data_dir)
     forest = Forest.from_dataframe(nodes)
