@@ -26,8 +26,8 @@ from candor.sources.storage import stored
 
 TABLE_BITS = 27
 _BUCKET = 1 << 15  # bits in one value of Spark's bitmap functions
-SLICE_BYTES = 4 << 20
-COUNTS = "lang string, phrase string, words int, code bigint, n bigint"
+SLICE_BYTES = 2 << 20
+SLICE_ROWS = 2000
 
 #: Bytes after lower-casing A to Z, with every character that ends a piece of text replaced by a line feed.
 _PIECES = LOWER.copy()
@@ -61,10 +61,29 @@ def _dictionary(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple
     return numbers, found.dictionary, span_hashes(np.frombuffer(letters, dtype=np.uint8)[: places[-1]], places[:-1], places[1:])
 
 
+def _longer(codes: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Codes of phrases from those of all words but the last, and of the last word."""
+    return mix(codes * np.uint64(0x9E3779B97F4A7C15) + last)
+
+
+def phrase_codes(phrases: pa.Array) -> np.ndarray:
+    """The codes that `count_phrases` looks up for these phrases of at least one word."""
+    out = []
+    for _, _, data, offsets in text_slices(phrases, SLICE_BYTES):
+        starts, ends, first = word_spans(data, offsets)
+        word, size = span_hashes(data, starts, ends), np.diff(first)
+        codes = word[first[:-1]]
+        for k in range(1, int(size.max())):
+            longer = np.flatnonzero(size > k)
+            codes[longer] = _longer(codes[longer], word[first[longer] + k])
+        out.append(codes)
+    return np.concatenate(out) if out else np.zeros(0, np.uint64)
+
+
 def count_phrases(texts: pa.Array, max_words: int, known: np.ndarray | None = None,
-                  counted: np.ndarray | None = None) -> Iterator[tuple[int, pa.Array, np.ndarray, np.ndarray]]:
-    """(words, phrases, codes, counts) of the phrases in `texts` whose parts are in the bit table `known`,
-    without those whose parts are all in `counted` too. Phrases of no word stand for all words."""
+                  counted: np.ndarray | None = None) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """(phrases, counts) in `texts` of all phrases whose parts are in the bit table `known`, without those
+    whose parts are all in `counted` too. The empty phrase stands for all words."""
     for _, _, data, offsets in text_slices(texts, SLICE_BYTES):
         data = _PIECES[data]
         starts, ends, first = word_spans(data, offsets)
@@ -76,8 +95,8 @@ def count_phrases(texts: pa.Array, max_words: int, known: np.ndarray | None = No
         word, names, codes = _dictionary(data, starts, ends)
         word_names, word_codes = names, codes
         if counted is None:
-            yield 0, pa.array([""], pa.large_string()), np.zeros(1, np.uint64), np.array([len(word)])
-            yield 1, names, codes, np.bincount(word, minlength=len(names))
+            yield pa.array([""], pa.large_string()), np.array([len(word)])
+            yield names, np.bincount(word, minlength=len(names))
         # `part` numbers the phrase that starts at a word, -1 where no known phrase does.
         ok, old = _known(known, codes), _known(counted, codes) & (counted is not None)
         part = np.where(ok[word], word, -1)
@@ -91,10 +110,10 @@ def count_phrases(texts: pa.Array, max_words: int, known: np.ndarray | None = No
             first_at = np.zeros(len(pairs), dtype=np.int64)
             first_at[where[::-1]] = at[::-1]
             new = ~(old[left] & old[part[first_at + 1]])
-            codes = mix(codes[left] * np.uint64(0x9E3779B97F4A7C15) + word_codes[right])
+            codes = _longer(codes[left], word_codes[right])
             names = pc.binary_join_element_wise(names.take(pa.array(left)), word_names.take(pa.array(right)), pa.scalar(" ", pa.large_string()))
             if new.any():
-                yield size, names.filter(pa.array(new)), codes[new], counts[new]
+                yield names.filter(pa.array(new)), counts[new]
             if size == max_words:
                 break
             ok, old = _known(known, codes), _known(counted, codes) & (counted is not None)
@@ -110,30 +129,26 @@ def _counts(docs: DataFrame, max_words: int, least: int, known=None, counted=Non
 
     def run(batches):
         for batch in batches:
-            langs = batch.column(0)
-            for lang in pc.unique(langs).to_pylist():
-                texts = batch.column(1).filter(pc.equal(langs, lang))
-                for words, names, codes, n in count_phrases(texts, max_words, *tables.value):
-                    for k in range(0, len(names), 100_000):
-                        part = slice(k, k + 100_000)
-                        size = len(names[part])
-                        yield pa.RecordBatch.from_arrays([
-                            pa.array([lang] * size, pa.string()), names[part].cast(pa.string()), pa.array(np.full(size, words, np.int32)),
-                            pa.array(codes[part].view(np.int64)), pa.array(n[part].astype(np.int64))], ["lang", "phrase", "words", "code", "n"])
-
-    found = docs.mapInArrow(run, COUNTS).groupBy("lang", "phrase").agg(
-        F.first("words").alias("words"), F.first("code").alias("code"), F.sum("n").alias("n"))
-    return stored(found.where((F.col("n") >= least) | (F.col("words") == 0)), "phrases")
+            for start in range(0, batch.num_rows, SLICE_ROWS):
+                langs, texts = batch.slice(start, SLICE_ROWS).columns
+                for lang in pc.unique(langs).to_pylist():
+                    for names, n in count_phrases(texts.filter(pc.equal(langs, lang)), max_words, *tables.value):
+                        yield pa.RecordBatch.from_arrays([pa.array([lang], pa.string()).take(pa.array(np.zeros(len(names), np.int32))),
+                                                          names.cast(pa.string()), pa.array(n.astype(np.int64))], ["lang", "phrase", "n"])
+
+    found = docs.mapInArrow(run, "lang string, phrase string, n bigint").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    words = F.when(F.col("phrase") == "", 0).otherwise(F.length("phrase") - F.length(F.translate("phrase", " ", "")) + 1)
+    return stored(found.where((F.col("n") >= least) | (F.col("phrase") == "")).withColumn("words", words), "phrases")
 
 
 def _table(parts: DataFrame) -> np.ndarray:
-    """The bit table of the codes in `parts`. Spark sets the bits; the table has 16 MB whatever its input."""
+    """The bit table of the phrases in `parts`. Spark sets the bits; the table has 16 MB whatever its input."""
     def places(batches):
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(_bits(batch.column(0).to_numpy().view(np.uint64))))], ["place"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(_bits(phrase_codes(batch.column(0)))))], ["place"])
 
     place = F.col("place")
-    buckets = parts.select("code").mapInArrow(places, "place bigint").groupBy(F.floor(place / _BUCKET).alias("bucket")).agg(
+    buckets = parts.select("phrase").mapInArrow(places, "place bigint").groupBy(F.floor(place / _BUCKET).alias("bucket")).agg(
         F.bitmap_construct_agg(place % _BUCKET).alias("bits"))
     table = np.zeros((1 << TABLE_BITS) // 8, dtype=np.uint8)
     for row in buckets.collect():
