@@ -21,11 +21,12 @@ def interval_ends(df: DataFrame, levels, numeric, parts: int = 10) -> dict[str,
     """The grid of each feature with values: all values of those in `levels`; of those in `numeric` the
     distinct ones among the smallest value and, for k of `parts`, the smallest that k parts don't exceed."""
     found: dict[str, list[float]] = {}
-    for p in collect_points(level_grid(df, levels)):
+    for p in collect_points(level_grid(df, levels)) if levels else []:
         found.setdefault(p.feature, []).append(float(p.value))
-    ends = values_at_ranks(df, numeric, lambda n: F.array(F.lit(1).cast("bigint"), *[F.ceil(n * k / parts) for k in range(1, parts + 1)]))
-    for r in ends.select("feature", "x").distinct().collect():  # at most parts + 1 for each feature
-        found.setdefault(r["feature"], []).append(r["x"])
+    if numeric:
+        ends = values_at_ranks(df, numeric, lambda n: F.array(F.lit(1).cast("bigint"), *[F.ceil(n * k / parts) for k in range(1, parts + 1)]))
+        for r in ends.select("feature", "x").distinct().collect():  # at most parts + 1 for each feature
+            found.setdefault(r["feature"], []).append(r["x"])
     return {f: sorted(values) for f, values in found.items()}
 
 
