@@ -24,7 +24,7 @@ from candor.llm.shipping import ship_package
 from candor.llm.text_arrays import LOWER, SPACES, mix, span_hashes, text_slices, word_spans
 from candor.sources.storage import stored
 
-TABLE_BITS = 27
+TABLE_BITS = 26
 _BUCKET = 1 << 15  # bits in one value of Spark's bitmap functions
 SLICE_BYTES = 2 << 20
 SLICE_ROWS = 2000
@@ -135,6 +135,7 @@ def _counts(docs: DataFrame, max_words: int, least: int, known=None, counted=Non
                     for names, n in count_phrases(texts.filter(pc.equal(langs, lang)), max_words, *tables.value):
                         yield pa.RecordBatch.from_arrays([pa.array([lang], pa.string()).take(pa.array(np.zeros(len(names), np.int32))),
                                                           names.cast(pa.string()), pa.array(n.astype(np.int64))], ["lang", "phrase", "n"])
+                pa.default_memory_pool().release_unused()
 
     found = docs.mapInArrow(run, "lang string, phrase string, n bigint").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
     words = F.when(F.col("phrase") == "", 0).otherwise(F.length("phrase") - F.length(F.translate("phrase", " ", "")) + 1)
@@ -142,7 +143,7 @@ def _counts(docs: DataFrame, max_words: int, least: int, known=None, counted=Non
 
 
 def _table(parts: DataFrame) -> np.ndarray:
-    """The bit table of the phrases in `parts`. Spark sets the bits; the table has 16 MB whatever its input."""
+    """The bit table of the phrases in `parts`. Spark sets the bits; the table has 8 MB whatever its input."""
     def places(batches):
         for batch in batches:
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(_bits(phrase_codes(batch.column(0)))))], ["place"])
