@@ -42,6 +42,9 @@ def number_text(value: Column, significant: int = 15) -> Column:
     raw = _format_dynamic(fmt, value)
     trimmed = F.regexp_replace(F.regexp_replace(raw, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
     cleaned = F.when(trimmed == "-0", F.lit("0")).otherwise(trimmed)
+    # More digits before the point than may be shown: the rest become zeros.
+    rounded = F.format_string(f"%.{significant - 1}e", value).try_cast("decimal(38,0)").cast("string")
+    cleaned = F.when(exponent >= significant, F.coalesce(rounded, cleaned)).otherwise(cleaned)
     return F.when(value.isNull(), F.lit(None).cast("string")).when(a == 0, F.lit("0")).otherwise(cleaned)
 
 

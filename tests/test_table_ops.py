@@ -108,3 +108,11 @@ def test_seeded_split_is_stable_and_about_seventy_percent(spark):
 def test_first_records_keeps_every_row_of_the_smallest_key(spark):
     df = spark.createDataFrame([(3, "a"), (1, "b"), (1, "b"), (1, "c"), (2, "d")], "ID long, v string")
     assert sorted(r.v for r in prepare.first_records(df).collect()) == ["b", "b", "c"]
+
+
+def test_numbers_show_at_most_fifteen_digits(spark):
+    from candor.functions.columns import number_text
+    shown = {1234567890123456789.0: "1234567890123460000", -9.87654321987654321e15: "-9876543219876540", 999999999999999.0: "999999999999999",
+             100000.5: "100000.5", 0.1: "0.1", -0.0: "0", 1e20: "100000000000000000000", 2.0: "2"}
+    rows = spark.createDataFrame([(v,) for v in shown], "v double").select("v", number_text(F.col("v")).alias("t")).collect()
+    assert {r.v: r.t for r in rows} == shown
