@@ -96,7 +96,7 @@ def _hash_batches(buckets: int):
 
 
 def _shared_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Over all rows of some buckets: the hashes of each text that another text has as well."""
+    """Over all rows of some buckets: each hash of each text that another text has as well."""
     packed, texts, counts = [], [], []
     for batch in batches:
         for held, column in ((packed, "hashes"), (texts, "texts"), (counts, "counts")):
@@ -112,12 +112,10 @@ def _shared_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     mixed = np.minimum.reduceat(text, opens) != np.maximum.reduceat(text, opens)
     shared = np.repeat(mixed, np.diff(np.r_[opens, len(keys)]))
     keys, text = keys[shared], text[shared]
-    order = np.argsort(text, kind="stable")
+    order = np.lexsort((text, keys))
     keys, text = keys[order], text[order]
-    opens = np.flatnonzero(np.r_[True, text[1:] != text[:-1]][: len(text)])
-    yield pa.record_batch({
-        "text_key": pa.array(text[opens]),
-        "hashes": pa.array([_packed(keys[lo:hi]) for lo, hi in zip(opens, np.r_[opens[1:], len(keys)])], pa.binary())})
+    new = np.r_[True, (keys[1:] != keys[:-1]) | (text[1:] != text[:-1])][: len(keys)]  # copies of a text count once
+    yield pa.record_batch({"text_key": pa.array(text[new]), "hash": pa.array(keys[new].view(np.int64))})
 
 
 def _segment_batches(buckets: int):
@@ -132,7 +130,7 @@ def _segment_batches(buckets: int):
                 wanted = np.zeros(len(keys), dtype=bool)
                 for row in range(end - first):
                     lo, hi = bounds[row], bounds[row + 1]
-                    wanted[lo:hi] = np.isin(keys[lo:hi], _unpacked([batch.column("hashes")[first + row].as_py()]))
+                    wanted[lo:hi] = np.isin(keys[lo:hi], batch.column("hashes")[first + row].values.to_numpy().view(np.uint64))
                 starts, keys = starts[wanted], keys[wanted]
                 if not len(starts):
                     continue
@@ -305,11 +303,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     same = ["text_key", "check_key"]
     earliest = stored(texts.groupBy(*same).agg(F.min("place").alias("earliest")), "repeats")
     hashes = texts.select("text_key", "text").mapInArrow(_hash_batches(buckets), "bucket int, hashes binary, texts binary, counts binary")
-    shared = (hashes.repartition(buckets, "bucket").mapInArrow(_shared_hashes, "text_key long, hashes binary")
-              .groupBy("text_key").agg(F.collect_list("hashes").alias("hashes")))
-    shared = stored(earliest.join(shared, "text_key").select(*same, "earliest", F.expr("array_join(transform(hashes, x -> hex(x)), '')").alias("hashes")), "repeats")
+    shared = (hashes.repartition(buckets, "bucket").mapInArrow(_shared_hashes, "text_key long, hash long")
+              .groupBy("text_key").agg(F.collect_list("hash").alias("hashes")))
+    shared = stored(earliest.join(shared, "text_key").select(*same, "earliest", "hashes"), "repeats")
     segments = (texts.join(shared, same).where("place <= earliest")
-                .select("place", *same, "text", F.unhex("hashes").alias("hashes"))
+                .select("place", *same, "text", "hashes")
                 .mapInArrow(_segment_batches(buckets), (
                     "bucket int, hashes binary, docs binary, counts binary, starts binary, lengths binary, bytes binary")))
     marks = stored(segments.repartition(buckets, "bucket").mapInArrow(
