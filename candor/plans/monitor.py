@@ -21,14 +21,17 @@ DRIFTED_AT = 0.25
 PERSONAL = ("SEX", "EDUCATION", "MARRIAGE", "AGE")
 
 
-def stability(base: DataFrame, current: DataFrame, categorical, numeric, ranges: int = 64) -> DataFrame:
+def stability(base: DataFrame, current: DataFrame, categorical, numeric, ranges: int = 64, by: str | None = None) -> DataFrame:
     """(feature, bins, psi, drifted): population stability index of `current` against `base`.
-    Categories are their own bins, numbers fall between the deciles of `base`, NULL is a bin."""
+    Categories are their own bins, numbers fall between the deciles of `base`, NULL is a bin.
+    With `by`, a column of `current` with few values such as a month, each of its values is compared
+    with all of `base`, and the result starts with it and has the rows compared in `rows`."""
     names = [*categorical, *numeric]
+    group = F.col(by) if by else F.lit(0)
     sides = [
-        df.select(*[F.col(f).cast("double").alias(f) for f in names]).unpivot([], names, "feature", "x")
-        .groupBy("feature", "x").agg(F.count(F.lit(1)).alias("cnt")).withColumn("side", F.lit(side))
-        for side, df in (("base", base), ("current", current))
+        df.select(part.alias("part"), *[F.col(f).cast("double").alias(f) for f in names]).unpivot(["part"], names, "feature", "x")
+        .groupBy("part", "feature", "x").agg(F.count(F.lit(1)).alias("cnt")).withColumn("side", F.lit(side))
+        for side, df, part in (("base", base, F.lit(None)), ("current", current, group))
     ]
     counts = materialize(sides[0].unionByName(sides[1]))
     known = counts.where((F.col("side") == "base") & F.col("x").isNotNull() & F.col("feature").isin(list(numeric)))
@@ -38,30 +41,52 @@ def stability(base: DataFrame, current: DataFrame, categorical, numeric, ranges:
     deciles = ranked.groupBy("feature").agg(F.array(*reached).alias("deciles"))
     below = F.size(F.filter("deciles", lambda d: d < F.col("x"))).cast("double")
     place = F.when(F.col("feature").isin(list(numeric)) & F.col("x").isNotNull(), F.coalesce(below, F.lit(0.0))).otherwise(F.col("x"))
-    per_bin = counts.join(F.broadcast(deciles), "feature", "left").groupBy("feature", place.alias("bin")).agg(
+    binned = counts.join(F.broadcast(deciles), "feature", "left").groupBy("side", "part", "feature", place.alias("bin")).agg(F.sum("cnt").alias("cnt"))
+    # The bins of `base` count in every part.
+    parts = [r.part for r in counts.where("side = 'current'").select("part").distinct().collect()] if by else [0]
+    every_part = F.array(*[F.lit(p) for p in parts]).cast(f"array<{counts.schema['part'].dataType.simpleString()}>")
+    spread = binned.withColumn("part", F.explode(F.when(F.col("side") == "base", every_part).otherwise(F.array("part"))))
+    per_bin = spread.groupBy("part", "feature", "bin").agg(
         *[F.sum(F.when(F.col("side") == s, F.col("cnt")).otherwise(0)).alias(s) for s in ("base", "current")]
     )
-    every = Window.partitionBy("feature")  # a feature has few bins
+    every = Window.partitionBy("part", "feature")  # a feature has few bins
     e, a = [
         F.greatest(F.coalesce(F.try_divide(F.col(s), F.sum(s).over(every)), F.lit(0.0)), F.lit(LEAST_SHARE))
         for s in ("base", "current")
     ]
-    shares = per_bin.select("feature", e.alias("e"), a.alias("a"))
+    shares = per_bin.select("part", "feature", "current", e.alias("e"), a.alias("a"))
     psi = F.sum((F.col("a") - F.col("e")) * F.log(F.col("a") / F.col("e")))
-    found = shares.groupBy("feature").agg(F.count(F.lit(1)).cast("int").alias("bins"), psi.alias("psi"))
-    return found.withColumn("drifted", F.col("psi") >= F.lit(DRIFTED_AT))
+    found = shares.groupBy("part", "feature").agg(F.sum("current").alias("rows"), F.count(F.lit(1)).cast("int").alias("bins"), psi.alias("psi"))
+    found = found.withColumn("drifted", F.col("psi") >= F.lit(DRIFTED_AT))
+    return found.withColumnRenamed("part", by) if by else found.drop("part", "rows")
+
+
+def _with_score(scorer, df: DataFrame, *keep) -> DataFrame:
+    return scorer.with_margin(df.select(*keep, *CREDIT.features)).withColumn("score", F.round(sigmoid(F.col("margin")), 9))
+
+
+def _month(at: str):
+    """First day of the calendar month (UTC) of a timestamp column."""
+    return F.trunc(F.to_date(F.to_utc_timestamp(at, F.current_timezone())), "month").alias("month")
 
 
 def psi_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drift of every feature and of the boosted score from credit_train to the requests."""
     scorer = forest_scorer(spark, data_dir)
-    scored = [
-        scorer.with_margin(df.select(*CREDIT.features)).withColumn("score", F.round(sigmoid(F.col("margin")), 9))
-        for df in (train_table(spark, data_dir), requests(spark, data_dir))
-    ]
+    scored = [_with_score(scorer, df) for df in (train_table(spark, data_dir), requests(spark, data_dir))]
     return stability(*scored, CREDIT.categorical, [*CREDIT.numeric, "score"])
 
 
+def psi_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same drift for each month in which requests were submitted, to show when it began. Requests
+    without a time of submission are left out; late ones count in the month they were submitted."""
+    scorer = forest_scorer(spark, data_dir)
+    timed = requests(spark, data_dir).where(F.col("applied_at").isNotNull())
+    found = stability(_with_score(scorer, train_table(spark, data_dir)), _with_score(scorer, timed, _month("applied_at")),
+                      CREDIT.categorical, [*CREDIT.numeric, "score"], by="month")
+    return found.select("month", "feature", F.col("rows").alias("requests"), "bins", "psi", "drifted")
+
+
 def score_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """By month of application (UTC): scores of requests from accounts in credit_test against
     whether the account defaulted. An account's rows are merged first, so they never repeat a
@@ -69,8 +94,7 @@ def score_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     outcomes = test_table(spark, data_dir).groupBy(CREDIT.key).agg(F.max(CREDIT.label).alias("outcome"))
     timed = requests(spark, data_dir).where(F.col("applied_at").isNotNull())
     known = timed.join(outcomes.where(F.col("outcome").isNotNull()), CREDIT.key)
-    utc = F.to_utc_timestamp("applied_at", F.current_timezone())
-    rows = known.select(F.trunc(F.to_date(utc), "month").alias("month"), "outcome", *CREDIT.features)
+    rows = known.select(_month("applied_at"), "outcome", *CREDIT.features)
     found = metrics.binary_metrics(forest_scorer(spark, data_dir).with_scores(rows), "month", "outcome", "p1")
     return found.select(
         "month", F.col("rows").alias("requests"), F.col("positives").alias("defaults"),

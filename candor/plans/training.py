@@ -9,6 +9,7 @@ from candor.functions.columns import sigmoid
 from candor.models.forest import Forest
 from candor.models.linear import LinearModel
 from candor.operators import curves, metrics, segments, shapley
+from candor.operators.additive import AdditiveScorer, fit_additive
 from candor.operators.importance import variable_importance
 from candor.operators.prepare import first_records
 from candor.operators.scoring import ForestScorer, LinearScorer
@@ -65,6 +66,14 @@ def gbm_monotone_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return nodes
 
 
+def gam_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit an additive model, one step curve per feature, that can be read as a score table; write the table,
+    the valid and test metrics and the scored test table."""
+    table = _write(fit_additive(train_split(spark, data_dir, labelled=True)), spark, "gam_curves")
+    _evaluate_and_score(spark, data_dir, AdditiveScorer(table), "gam")
+    return table
+
+
 def gbm_train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the boosted model with early stopping; write the node table, the valid and test
     metrics and the scored test table."""
