@@ -206,7 +206,7 @@ def near_copy_groups(docs: DataFrame, words: int = 5, similarity: float = 0.8) -
     same_set = ["size", "low", "high"]
     nodes = stored(
         rows.where("size > 0").groupBy(*same_set)
-        .agg(F.min(F.struct("doc_id", "row_key", "left", "right", "parity")).alias("first"))
+        .agg(F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row_key", "left", "right", "parity")).alias("first"))
         .select(*same_set, "first.*", F.monotonically_increasing_id().alias("node")), "near_copies")
 
     cells = (nodes.select("node", "right", F.explode("left").alias("l"))
@@ -238,13 +238,13 @@ def near_copy_groups(docs: DataFrame, words: int = 5, similarity: float = 0.8) -
 
     grouped = nodes.join(labels, "node", "left").select(
         *same_set, "doc_id", "row_key", F.coalesce("label", "node").alias("label"))
-    heads = grouped.groupBy("label").agg(F.min(F.struct("doc_id", "row_key")).alias("head"))
+    heads = grouped.groupBy("label").agg(F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row_key")).alias("head"))
     grouped = stored(grouped.join(heads, "label").select(*same_set, "head"), "near_copies")
     alone = F.col("head").isNull()
     return rows.select("doc_id", "row_key", *same_set).join(grouped, same_set, "left").select(
         "doc_id", "row_key", F.col("size").alias("n_shingles"),
         F.when(alone, F.col("doc_id")).otherwise(F.col("head.doc_id")).alias("component_id"),
-        (alone | F.struct("doc_id", "row_key").eqNullSafe(F.col("head"))).alias("stays"))
+        (alone | F.struct("doc_id", "row_key").eqNullSafe(F.struct("head.doc_id", "head.row_key"))).alias("stays"))
 
 
 def drop_near_copies(docs: DataFrame, words: int = 5, similarity: float = 0.8) -> DataFrame:

@@ -262,3 +262,10 @@ def test_toxicity_on_held_out_rows(spark):
     assert kept == {k for k, _ in rows if k % 4 or k == 999}
     one_kind = toxicity.fit(docs, labels.where("toxic = 0"))
     assert toxicity.score(docs, one_kind).where("score >= 0.5").count() == 0
+
+
+def test_near_copies_name_a_group_by_a_known_id(spark):
+    text = "one two three four five six seven"
+    docs = spark.createDataFrame([(None, text), (7, text), (9, text + " ")], "doc_id long, text string")
+    found = near_copies.near_copy_groups(docs).collect()
+    assert {(r.doc_id, r.component_id, r.stays) for r in found} == {(None, 7, False), (7, 7, True), (9, 7, False)}
