@@ -21,9 +21,12 @@ SPACE = r"[\x20\x09-\x0D]+"
 
 
 def _names(rows: DataFrame, *key: str) -> DataFrame:
-    """Integer names, in sorted order, for the keys that occur more than once."""
-    repeated = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(*key)
-    return stored(repeated.orderBy(*key).withColumn("name", F.monotonically_increasing_id()), "exact_copies")
+    """Integer names for the keys that occur more than once, in the order of a short hash and then of the
+    keys. Ranges are split by the hash alone, so no block's text is sampled to the driver; keys with equal
+    hashes lie in one range and still get names of their own."""
+    repeated = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(F.xxhash64(*key).alias("hash"), *key)
+    in_order = repeated.repartitionByRange("hash").sortWithinPartitions("hash", *key)
+    return stored(in_order.select(*key, F.monotonically_increasing_id().alias("name")), "exact_copies")
 
 
 def _squeezed() -> Column:
