@@ -8,12 +8,21 @@ from pyspark.sql import functions as F
 from candor.sources.storage import stored
 
 
+def _followed(hooks: DataFrame) -> DataFrame:
+    """`hooks` (high, low) with low replaced by the end of its chain. Each step doubles the reach, so n
+    hooks in a row take about log2(n) steps."""
+    while not hooks.join(hooks.select(F.col("high").alias("low")), "low", "left_semi").isEmpty():
+        further = hooks.toDF("low", "lower")
+        hooks = stored(hooks.join(further, "low", "left").select("high", F.coalesce("lower", "low").alias("low")), "components")
+    return hooks
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of `edges` (columns a, b: bigint) with the smallest node it reaches.
 
-    Each round hooks a label to the smallest label that an edge leads to, and follows one hook
-    further, so long chains shrink by halves. It ends when no edge joins two labels; an empty
-    table gives an empty result. Returns node, label.
+    Each round hooks every label to the smallest label that an edge leads to and follows the hooks to
+    their end, so a chain becomes one label at once however it is numbered upwards. It ends when no edge
+    joins two labels; an empty table gives an empty result. Returns node, label.
     """
     edges = stored(edges.where("a <> b").select("a", "b").distinct(), "components")
     labels = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("label", F.col("node"))
@@ -24,8 +33,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
         hooks = stored(open_pairs.groupBy("high").agg(F.min("low").alias("low")), "components")
         if hooks.isEmpty():
             return labels
-        further = hooks.toDF("low", "lower")
-        hooks = hooks.join(further, "low", "left").select(
-            F.col("high").alias("label"), F.coalesce("lower", "low").alias("low"))
-        labels = stored(labels.join(hooks, "label", "left").select(
+        labels = stored(labels.join(_followed(hooks).toDF("label", "low"), "label", "left").select(
             "node", F.coalesce("low", "label").alias("label")), "components")
