@@ -9,7 +9,8 @@ Documents that meet in a table are only candidates; links are confirmed on the f
 
 1. Documents with equal sets form one node, so exact copies cost nothing further.
 2. In each table cell the smallest node is compared with the others (a star, not all pairs).
-3. Nodes of one cell that are still in different groups afterwards are compared with each other.
+3. Nodes of one cell that are still in different groups afterwards are compared with each other. A
+   large cell is dealt into blocks, and each pair of blocks is a piece of work of its own.
    Pairs whose sizes or shingle parities already rule out the similarity are left out, which
    loses none: the parity vectors of two sets differ in at most as many places as the sets do.
 """
@@ -32,6 +33,8 @@ from candor.sources.storage import stored
 SIDE_ROWS, ROW_HASHES = 12, 3
 PARITY_WORDS = 8
 _BLOCK = 4096
+#: The most nodes of a cell that are compared with each other in one task, about 10 MB of rows.
+CELL_NODES = 1 << 15
 
 
 def _odd_numbers(seed: int, count: int) -> np.ndarray:
@@ -122,12 +125,13 @@ def _possible(size_a, parity_a, size_b, parity_b, similarity: float) -> np.ndarr
 
 
 def _rivals(similarity: float):
-    """Over rows sorted by key: pairs of one cell whose groups differ and that may be similar. A pair
-    that meets in several cells is returned by the first of them only."""
+    """Over rows sorted by key and work: pairs of one cell whose groups differ and that may be similar. A
+    row is compared with those whose block is its partner. A pair that meets in several cells is returned
+    by the first of them only."""
 
-    def pairs_of(keys, nodes, groups, sizes, parities, left, right) -> Iterator[np.ndarray]:
+    def pairs_of(keys, work, nodes, groups, sizes, blocks, partners, parities, left, right) -> Iterator[np.ndarray]:
         for i in range(len(nodes) - 1):
-            rest = i + 1 + np.flatnonzero(groups[i + 1 :] != groups[i])
+            rest = i + 1 + np.flatnonzero((groups[i + 1 :] != groups[i]) & (blocks[i + 1 :] == partners[i]))
             rest = rest[_possible(sizes[i], parities[i], sizes[rest], parities[rest], similarity)]
             first = left[i][(left[rest] == left[i]).argmax(axis=1)] ^ right[i][(right[rest] == right[i]).argmax(axis=1)]
             rest = rest[first == keys[i]]
@@ -139,13 +143,13 @@ def _rivals(similarity: float):
             if batch is not None:
                 if not batch.num_rows:
                     continue
-                rows = [batch.column(c).to_numpy() for c in ("key", "node", "label", "size")]
+                rows = [batch.column(c).to_numpy() for c in ("key", "work", "node", "label", "size", "block", "partner")]
                 rows += [batch.column(c).flatten().to_numpy().reshape(batch.num_rows, -1) for c in ("parity", "left", "right")]
                 waiting = rows if waiting is None else [np.concatenate(x) for x in zip(waiting, rows)]
             if waiting is None or not len(waiting[0]):
                 continue
-            keys = waiting[0]
-            bounds = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1], batch is None])
+            keys, work = waiting[:2]
+            bounds = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]) | (work[1:] != work[:-1]), batch is None])
             found = [p for lo, hi in zip(bounds[:-1], bounds[1:]) for p in pairs_of(*(x[lo:hi] for x in waiting))]
             waiting = [x[bounds[-1] :] for x in waiting]
             if found:
@@ -229,9 +233,13 @@ def near_copy_groups(docs: DataFrame, words: int = 5, similarity: float = 0.8) -
     labels = connected_components(links)
 
     placed = members.join(labels, "node", "left").select("key", "node", F.coalesce("label", "node").alias("label"))
-    split = placed.groupBy("key").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x <> y").select("key")
-    rivals = (placed.join(split, "key", "left_semi").join(nodes.select("node", "size", "parity", "left", "right"), "node")
-              .repartition("key").sortWithinPartitions("key")
+    split = (placed.groupBy("key").agg(F.min("label").alias("x"), F.max("label").alias("y"), F.count(F.lit(1)).alias("n"))
+             .where("x <> y").select("key", F.ceil(2 * F.col("n") / CELL_NODES).alias("blocks")))
+    dealt = (placed.join(split, "key").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+             .withColumn("partner", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+             .withColumn("work", F.least("block", "partner") * F.col("blocks") + F.greatest("block", "partner")))
+    rivals = (dealt.join(nodes.select("node", "size", "parity", "left", "right"), "node")
+              .repartition("key", "work").sortWithinPartitions("key", "work")
               .mapInArrow(_rivals(similarity), "a long, b long"))
     more = stored(_links(rivals, sets, similarity), "near_copies")
     labels = connected_components(links.unionByName(more))
