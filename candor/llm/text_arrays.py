@@ -65,19 +65,37 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return out[0], out[1]
 
 
+#: The first n of eight bytes read as one little-endian number, for n from 0 to 8.
+_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], dtype=np.uint64)
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each data[start:end], from one running sum over the bytes."""
-    size = max(SLICE_BYTES, 1 << int(len(data)).bit_length()) + 1
-    power, inverse = _powers(size)
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[: len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * inverse[starts])
+    """A 64-bit hash of each data[start:end]. Every eight bytes are scrambled with their place before
+    they are added up, so patterns inside long words don't cancel out."""
+    padded = np.zeros(len(data) + 8, dtype=np.uint8)
+    padded[: len(data)] = data
+    eights = np.ndarray(len(data) + 1, dtype="<u8", buffer=padded, strides=(1,))
+    size = ends - starts
+    total = mix((eights[starts] & _FIRST_BYTES[np.minimum(size, 8)]) + mix(size.astype(np.uint64)))
+    long = np.flatnonzero(size > 8)
+    if len(long):
+        more = (size[long] - 1) // 8
+        first = np.cumsum(more) - more
+        place = 1 + np.arange(more.sum()) - np.repeat(first, more)
+        left = np.repeat(size[long], more) - 8 * place
+        rest = eights[np.repeat(starts[long], more) + 8 * place] & _FIRST_BYTES[np.minimum(left, 8)]
+        total[long] += np.add.reduceat(mix(rest + mix(~place.astype(np.uint64))), first)
+    return mix(total)
 
 
 def running_hashes(data: np.ndarray, length: int) -> np.ndarray:
-    """A 64-bit hash of every `length` bytes in a row."""
-    starts = np.arange(len(data) - length + 1)
-    return span_hashes(data, starts, starts + length)
+    """A 64-bit hash of every `length` bytes in a row, from one running sum over the bytes. Texts made
+    for it can collide, so equal hashes need a comparison of the bytes."""
+    power, inverse = _powers(max(SLICE_BYTES, 1 << int(len(data)).bit_length()) + 1)
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[: len(data)], out=sums[1:])
+    count = max(len(data) - length + 1, 0)
+    return mix((sums[length:] - sums[:count]) * inverse[:count])
 
 
 def word_spans(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
