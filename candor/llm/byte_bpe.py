@@ -1,4 +1,4 @@
-"""Byte-level BPE over very long texts, as a reduction over a tree of parts.
+"""Byte-level BPE over whole texts, as a reduction over a tree of parts.
 
 A text is halved until its parts are short. Each part keeps the ids of its stable middle and the
 raw text at both ends. Two neighbours join by encoding the window between their stable middles.
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from candor.llm.shipping import ship_package
 from candor.llm.vocabulary import byte_ranks
 
-PART_CHARS = 1 << 14
+PART_CHARS = 1 << 10
 _BATCH_CHARS = 1 << 21
 _STABLE = re.compile(r"\S(?=[ \t\n])")
 
@@ -67,8 +67,6 @@ def _reduce(encoding: tiktoken.Encoding, text: str, part_chars: int) -> Part:
 
 def encode_text(encoding: tiktoken.Encoding, text: str, part_chars: int = PART_CHARS) -> np.ndarray:
     """The ids of `text`, equal to those of encoding it in one go."""
-    if len(text) <= part_chars:
-        return _ids(encoding, text)
     whole = _reduce(encoding, text, part_chars)
     if whole.ids is None:
         return _ids(encoding, whole.head)
