@@ -1,33 +1,38 @@
 """A toxicity classifier on character n-grams.
 
-Features are the 5-byte strings that occur in a text, in lower case. Each is scaled by its naive
+Features are the 6-byte strings that occur in a text, in lower case. Each is scaled by its naive
 Bayes log-count ratio: how much likelier it is in toxic than in other labelled texts. A logistic
-regression on the scaled features gives the weights.
+regression on the scaled features gives the weights. Toxic texts are rare, so the regression alone
+scores unseen ones too low. So each labelled text is also judged by a fit without it, and these
+judgements set where a score of 0.5 lies.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import Vectors, VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from candor.llm.shipping import ship_package
 from candor.llm.text_arrays import LOWER, mix, text_slices
 from candor.sources.storage import stored
 
-GRAM = 5
+GRAM = 6
 #: n-grams are hashed to 2 ** HASH_BITS numbers, so the model's size is fixed.
 HASH_BITS = 18
 #: The most labelled texts that the classifier is fitted on, and the most features it keeps.
 MAX_LABELLED = 20_000
 MAX_FEATURES = 4096
 PENALTY = 0.001
+#: Labelled texts are dealt into so many parts, and each part is judged by a fit to the others.
+PARTS = 4
 
 
 class Model(NamedTuple):
@@ -58,21 +63,11 @@ def _gram_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         sets = list(gram_sets(batch.column("text")))
         offsets = np.r_[0, np.cumsum([len(x) for x in sets])].astype(np.int32)
         flat = np.concatenate([np.zeros(0, np.int32), *sets])
-        yield pa.record_batch({"toxic": batch.column("toxic"), "grams": pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))})
+        yield pa.record_batch({"toxic": batch.column("toxic"), "part": batch.column("part"), "grams": pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))})
 
 
-def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> Model:
-    """Learn from `labels` (doc_id, toxic: 0 or 1) of `docs` (doc_id, text).
-
-    At most `max_labelled` labelled ids are used, chosen by a hash of the id. Labels that are NULL or
-    without a document are left out; an id labelled both ways counts as toxic. Without labels of both
-    kinds there is nothing to tell apart, and every text gets the share of toxic labels as its score.
-    """
-    ship_package(docs.sparkSession)
-    chosen = (labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))
-    rows = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", "text")
-                  .mapInArrow(_gram_batches, "toxic int, grams array<int>"), "toxicity")
+def _fit_rows(rows: DataFrame) -> Model:
+    """The model for `rows` (toxic, grams). Without labels of both kinds there is nothing to tell apart."""
     toxic, clean = rows.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).first()
     weights = np.zeros(1 << HASH_BITS)
     if not toxic or not clean:
@@ -99,6 +94,60 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) ->
     return Model(float(fitted.intercept), weights)
 
 
+def best_cut(margins: np.ndarray, toxic: np.ndarray) -> float:
+    """The margin from which on texts are best called toxic, by F1: 0 if no other is better or the texts
+    are all of one kind, else halfway between two texts."""
+    if not 0 < toxic.sum() < len(toxic):
+        return 0.0
+    order = np.argsort(-margins, kind="stable")
+    margins, caught = margins[order], np.cumsum(toxic[order])
+    f1 = 2 * caught / (np.arange(1, len(toxic) + 1) + caught[-1])
+    f1[:-1][margins[:-1] == margins[1:]] = 0
+    above = margins >= 0
+    if above.any() and f1[above.sum() - 1] == f1.max():
+        return 0.0
+    last = int(f1.argmax())
+    return float(margins[last : last + 2].mean())
+
+
+def _margins(rows: DataFrame, model: Model) -> DataFrame:
+    shared = rows.sparkSession.sparkContext.broadcast((model.bias, model.weights))
+
+    def margins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bias, weights = shared.value
+        for batch in batches:
+            found = [bias + weights[grams.values.to_numpy()].sum() for grams in batch.column("grams")]
+            yield pa.record_batch({"margin": pa.array(found, pa.float64()), "toxic": batch.column("toxic")})
+
+    return rows.select("grams", "toxic").mapInArrow(margins, "margin double, toxic int")
+
+
+def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> Model:
+    """Learn from `labels` (doc_id, toxic: 0 or 1) of `docs` (doc_id, text).
+
+    At most `max_labelled` labelled ids are used, chosen by a hash of the id. Labels that are NULL or
+    without a document are left out; an id labelled both ways counts as toxic. Without labels of both
+    kinds there is nothing to tell apart, and every text gets the share of toxic labels as its score.
+    """
+    ship_package(docs.sparkSession)
+    chosen = (labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))
+    part = F.pmod(F.xxhash64(F.lit("part"), "doc_id"), F.lit(PARTS)).cast("int").alias("part")
+    rows = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", part, "text")
+                  .mapInArrow(_gram_batches, "toxic int, part int, grams array<int>"), "toxicity")
+    model = _fit_rows(rows)
+    if not model.weights.any():
+        return model
+
+    def judge(part: int) -> list[Row]:
+        return _margins(rows.where(F.col("part") == part), _fit_rows(rows.where(F.col("part") != part))).collect()
+
+    with ThreadPoolExecutor(PARTS) as pool:  # many small jobs, which leave most cores idle one by one
+        judged = [row for found in pool.map(judge, range(PARTS)) for row in found]
+    cut = best_cut(np.array([r.margin for r in judged]), np.array([r.toxic for r in judged], dtype=np.int64))
+    return Model(model.bias - cut, model.weights)
+
+
 def score(docs: DataFrame, model: Model) -> DataFrame:
     """`docs` with a column score from 0 to 1, higher for toxic texts; one of that name is replaced.
     A NULL text counts as empty, and empty texts are scored by the bias alone."""

@@ -10,8 +10,9 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from candor.llm import byte_bpe, chat, exact_copies, near_copies, packing, personal_data, repeated_passages, search, toxicity, url_rules
+from candor.llm import byte_bpe, chat, components, exact_copies, near_copies, packing, personal_data, repeated_passages, search, toxicity, url_rules
 from candor.llm.components import connected_components
+from candor.llm.text_arrays import span_hashes
 from candor.llm.vocabulary import byte_ranks, tokenizer_file, word_tokenizer
 
 WORDS = [f"{a}{b}{c}" for a in ("ka", "lo", "mi", "su") for b in ("ren", "tal", "vo", "dü") for c in ("", "s", "na", "x")]
@@ -92,6 +93,37 @@ def test_components_of_a_long_chain(spark):
     assert found == {**{k: 1 for k in range(1, 41)}, 50: 50, 51: 50}
 
 
+def test_a_chain_of_a_thousand_links_takes_few_steps(spark, monkeypatch):
+    steps = []
+    keep = components.stored
+    monkeypatch.setattr(components, "stored", lambda table, *parts: steps.append(1) or keep(table, *parts))
+    edges = spark.range(1, 1001).selectExpr("id as a", "id + 1 as b")
+    found = components.connected_components(edges).collect()
+    assert len(found) == 1001 and {r.label for r in found} == {1}
+    assert len(steps) <= 14
+
+
+def test_large_cells_are_compared_in_blocks(spark, monkeypatch):
+    # Chains of texts: neighbours are similar, ends are not, so a cell's first node isn't enough.
+    words = _text(6, 260).split()
+    words = [f"{w}{k}" for k, w in enumerate(words)]
+    docs = spark.createDataFrame([(k, " ".join(words[4 * k : 4 * k + 60])) for k in range(40)], "doc_id long, text string")
+    members = lambda: _sorted(near_copies.near_copy_groups(docs, words=4).drop("row_key").collect())
+    whole = members()
+    monkeypatch.setattr(near_copies, "CELL_NODES", 2)
+    assert members() == whole and {r[2] for r in whole} == {0}
+
+
+def test_word_hashes_tell_patterned_words_apart():
+    # Two words that hashes by powers of an odd number modulo 2**64 confuse.
+    flips = [bin(k).count("1") % 2 for k in range(1024)]
+    data = np.array([97 + f for f in flips] + [98 - f for f in flips] + [97] * 9, dtype=np.uint8)
+    starts = np.array([0, 1024, 2048, 2048, 2049])
+    ends = np.array([1024, 2048, 2057, 2056, 2057])
+    hashes = span_hashes(data, starts, ends)
+    assert len(set(hashes[:4].tolist())) == 4 and hashes[3] == hashes[4]
+
+
 def test_repeated_strings_match_brute_force(docs, empty):
     last = (1 << 63) - 1
     rows = [(last if doc is None else doc, (text or "").encode(), doc) for doc, text in _rows()]
@@ -269,3 +301,10 @@ def test_near_copies_name_a_group_by_a_known_id(spark):
     docs = spark.createDataFrame([(None, text), (7, text), (9, text + " ")], "doc_id long, text string")
     found = near_copies.near_copy_groups(docs).collect()
     assert {(r.doc_id, r.component_id, r.stays) for r in found} == {(None, 7, False), (7, 7, True), (9, 7, False)}
+
+
+def test_cut_between_toxic_and_clean_margins():
+    assert toxicity.best_cut(np.array([-3.0, -1.0, 2.0, -5.0]), np.array([0, 1, 1, 0])) == -2.0
+    assert toxicity.best_cut(np.array([-3.0, 1.0, 2.0, -5.0]), np.array([0, 1, 1, 0])) == 0.0
+    assert toxicity.best_cut(np.array([-3.0, -1.0]), np.array([0, 0])) == 0.0
+    assert toxicity.best_cut(np.zeros(0), np.zeros(0)) == 0.0
