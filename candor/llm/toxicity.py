@@ -3,21 +3,20 @@
 Features are the 6-byte strings that occur in a text, in lower case. Each is scaled by its naive
 Bayes log-count ratio: how much likelier it is in toxic than in other labelled texts. A logistic
 regression on the scaled features gives the weights. Toxic texts are rare, so the regression alone
-scores unseen ones too low. So each labelled text is also judged by a fit without it, and these
-judgements set where a score of 0.5 lies.
+scores unseen ones too low. So a part of the labelled texts is also judged by a fit without them, and
+these judgements set where a score of 0.5 lies.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import Vectors, VectorUDT
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candor.llm.shipping import ship_package
@@ -31,7 +30,7 @@ HASH_BITS = 18
 MAX_LABELLED = 20_000
 MAX_FEATURES = 4096
 PENALTY = 0.001
-#: Labelled texts are dealt into so many parts, and each part is judged by a fit to the others.
+#: Labelled texts are dealt into so many parts, and the first is judged by a fit to the others.
 PARTS = 4
 
 
@@ -138,12 +137,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) ->
     model = _fit_rows(rows)
     if not model.weights.any():
         return model
-
-    def judge(part: int) -> list[Row]:
-        return _margins(rows.where(F.col("part") == part), _fit_rows(rows.where(F.col("part") != part))).collect()
-
-    with ThreadPoolExecutor(PARTS) as pool:  # many small jobs, which leave most cores idle one by one
-        judged = [row for found in pool.map(judge, range(PARTS)) for row in found]
+    judged = _margins(rows.where("part = 0"), _fit_rows(rows.where("part > 0"))).collect()
     cut = best_cut(np.array([r.margin for r in judged]), np.array([r.toxic for r in judged], dtype=np.int64))
     return Model(model.bias - cut, model.weights)
 
