@@ -116,7 +116,8 @@ def count_phrases(texts: pa.Array, max_words: int, known: np.ndarray | None = No
                 yield names.filter(pa.array(new)), counts[new]
             if size == max_words:
                 break
-            ok, old = _known(known, codes), _known(counted, codes) & (counted is not None)
+            # A new phrase was no part of others before, even where other phrases set its bits.
+            ok, old = _known(known, codes), _known(counted, codes) & ~new
             here = np.full(len(part), -1, dtype=np.int64)
             here[at] = np.where(ok[where], where, -1)
             part = here

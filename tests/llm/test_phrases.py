@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from candor.llm import phrases
@@ -57,6 +58,20 @@ def test_collocations_match_plain_counting(spark, sample):
     assert sorted(tuple(r) for r in found) == expected
 
 
+def _bit_table(*parts):
+    table = np.zeros((1 << phrases.TABLE_BITS) // 8, dtype=np.uint8)
+    for place in np.concatenate(phrases._bits(phrases.phrase_codes(pa.array(parts)))):
+        table[place >> 3] |= 1 << (place & 7)
+    return table
+
+
+def test_a_phrase_found_by_chance_hides_no_longer_one():
+    # The first pass didn't know "a", so it counted neither "a b" nor "a b c"; the bits of "a b" are set by chance.
+    first = _bit_table("b", "c", "b c", "a b")
+    found = phrases.count_phrases(pa.array(["a b c"] * 3), 3, first | _bit_table("a"), first)
+    assert {p: int(n) for names, counts in found for p, n in zip(names.to_pylist(), counts)} == {"a b": 3, "a b c": 3}
+
+
 def test_no_words_give_no_collocations(spark):
     docs = spark.createDataFrame([("en", None), ("en", " ,")], "lang string, text string")
     assert phrases.collocations(docs).count() == 0
