@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from candor.llm.shipping import ship_package
 from candor.llm.text_arrays import span_hashes, text_slices, word_spans
@@ -199,7 +200,8 @@ def pack_pieces(pieces: DataFrame, limit: int = SEQUENCE_TOKENS) -> DataFrame:
     as best-two-fit finds. Adds sequence_id and offset, the place in the sequence, without gaps from 0.
     Pieces keep their columns and are never cut; an empty table gives an empty result."""
     ship_package(pieces.sparkSession)
-    pieces = stored(pieces, "packing")
+    columns = pieces.columns
+    pieces = stored(pieces.withColumn("_row", F.monotonically_increasing_id()), "packing")
     groups = pieces.count() // GROUP_PIECES + 1
 
     def pack(table: pa.Table) -> pa.Table:
@@ -214,6 +216,12 @@ def pack_pieces(pieces: DataFrame, limit: int = SEQUENCE_TOKENS) -> DataFrame:
                 at += lengths[position]
         return table.drop_columns(["group"]).append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset))
 
-    schema = ", ".join(f"`{name}` {kind}" for name, kind in pieces.dtypes) + ", sequence_id long, offset long"
-    grouped = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
-    return grouped.groupBy("group").applyInArrow(pack, schema)
+    # Only numbers go through the packing tasks; ids and texts, which can be large, are joined to them later.
+    numbers = pieces.select([f.name for f in pieces.schema if isinstance(f.dataType, NumericType)])
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in numbers.dtypes) + ", sequence_id long, offset long"
+    grouped = numbers.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
+    packed = grouped.groupBy("group").applyInArrow(pack, schema)
+    large = [c for c in pieces.columns if c not in numbers.columns]
+    if large:
+        packed = packed.join(pieces.select("_row", *large), "_row")
+    return packed.select(*columns, "sequence_id", "offset")

@@ -193,6 +193,13 @@ def test_packing_is_gapless_and_tight(spark, docs, empty):
     assert packing.pack_pieces(packing.token_pieces(empty, tokenizer_file("word_bpe_49k.json"))).count() == 0
 
 
+def test_packing_tasks_get_numbers_only(spark, docs):
+    packed = packing.pack_pieces(packing.token_pieces(docs, tokenizer_file("word_bpe_49k.json")))
+    plan = packed._jdf.queryExecution().analyzed().toString().splitlines()
+    tasks = [line for line in plan if "FlatMapGroupsInArrow" in line]
+    assert tasks and not any("ids#" in line for line in tasks)
+
+
 def test_packed_corpus_holds_the_ids(spark, docs):
     path = tokenizer_file("word_bpe_49k.json")
     packed = corpus_pipeline.pack_sequences(spark, docs.where("doc_id in (0, 7, 9)"), "").orderBy("doc_id", "piece").collect()
