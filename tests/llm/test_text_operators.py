@@ -292,6 +292,17 @@ def test_search_equals_scoring_every_document(spark):
     assert 300 not in found
 
 
+def test_search_blocks_share_one_index(spark, monkeypatch):
+    """Made-up texts: the answers don't depend on the number of blocks, and no index entry is shuffled."""
+    docs = spark.range(200).selectExpr("id as doc_id", "concat_ws(' ', id % 7, id % 11, id % 13, 'w') as text")
+    queries = docs.where("doc_id % 20 = 0").withColumnRenamed("doc_id", "query_id")
+    whole = search.top_documents(docs, queries, k=5).collect()
+    monkeypatch.setattr(search, "BLOCK_TERMS", 15)
+    found = search.top_documents(docs, queries, k=5)
+    assert sorted(found.collect()) == sorted(whole) and len(whole) == 50
+    assert "CoGroup" not in found._jdf.queryExecution().analyzed().toString()
+
+
 def test_toxicity_on_held_out_rows(spark):
     rows = [(k, _text(k, 60) + (" grumblefitz" if k % 4 == 0 else "")) for k in range(240)] + [(999, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
