@@ -120,7 +120,8 @@ def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _possible(size_a, parity_a, size_b, parity_b, similarity: float) -> np.ndarray:
     """Whether two sets can still be as similar, by their sizes and parities."""
-    apart = np.bitwise_count(parity_a ^ parity_b).sum(axis=-1)
+    # NumPy counts the bits of a signed number's absolute value, so the words are read as unsigned.
+    apart = np.bitwise_count((parity_a ^ parity_b).view(np.uint64)).sum(axis=-1)
     return apart * (1 + similarity) <= (1 - similarity) * (size_a + size_b) + 1e-9
 
 

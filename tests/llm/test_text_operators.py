@@ -114,6 +114,12 @@ def test_large_cells_are_compared_in_blocks(spark, monkeypatch):
     assert members() == whole and {r[2] for r in whole} == {0}
 
 
+def test_sets_that_differ_in_few_shingles_may_be_similar():
+    same, other = np.zeros(8, dtype=np.int64), np.zeros((64, 8), dtype=np.int64)
+    other[:, 3] = 1 | (np.uint64(1) << np.arange(64, dtype=np.uint64)).view(np.int64)
+    assert near_copies._possible(100, same, np.full(64, 100), other, 0.8).all()
+
+
 def test_word_hashes_tell_patterned_words_apart():
     # Two words that hashes by powers of an odd number modulo 2**64 confuse.
     flips = [bin(k).count("1") % 2 for k in range(1024)]
