@@ -146,18 +146,19 @@ def stream_reasons(spark: SparkSession, source: str, folder: str, scorer, max_fi
 
 
 def stream_contributions(spark: SparkSession, source: str, folder: str, scorer, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Shapley contributions (and bias) of every request; an earlier row that arrives late replaces them."""
+    """Shapley contributions (and bias) of every request; an earlier row that arrives late replaces them.
+    A request is one row of the log, and is spread over a row for each feature only in the result."""
+    folder = f"{folder}/by_request"  # logs and progress with a row for each feature lie beside it
     table = f"{folder}/contributions"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        wide = request_contributions(batch, scorer)
-        write_batch(contributions_long(wide, [REQUEST, CREDIT.key], CREDIT.features), table, batch_id)
+        write_batch(request_contributions(batch, scorer).drop("margin"), table, batch_id)
 
     run(request_stream(spark, source, max_files_per_trigger), sink, f"{folder}/checkpoint")
-    out = latest(spark, table, [REQUEST], whole_set=True)
+    out = latest(spark, table, [REQUEST])
     if out is None:
         return spark.createDataFrame([], "request_id bigint, ID bigint, feature string, contribution double")
-    return out.select(REQUEST, CREDIT.key, "feature", "contribution")
+    return contributions_long(out, [REQUEST, CREDIT.key], CREDIT.features)
 
 
 def stream_hourly(spark: SparkSession, source: str, folder: str, scorer, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -76,3 +76,14 @@ def test_clean_table_is_the_same_for_any_split_and_restart(spark, feed):
     assert table(streams.ingest(spark, src + "/*", out)) == got and len(os.listdir(out + "/clean")) == versions == 2
     whole = tempfile.mkdtemp(prefix="out-", dir="/tmp")
     assert table(streams.ingest(spark, src + "/*", whole)) == got
+
+
+def test_contributions_log_has_one_row_for_each_request(spark, small_dir, feed):
+    _folder, apps, paths = feed
+    scorer = explain.forest_scorer(spark, small_dir)
+    out = tempfile.mkdtemp(prefix="out-", dir="/tmp")
+    got = streams.stream_contributions(spark, _stage(spark, paths, 4) + "/*", out, scorer)
+    requests_sent = apps.select("request_id").distinct().count()
+    assert got.count() == 24 * requests_sent
+    log = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet").parquet(out + "/by_request/contributions")
+    assert log.count() == requests_sent
