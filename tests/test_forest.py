@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from candor.models import forest
 from candor.models.forest import Forest
 
 
@@ -214,3 +215,14 @@ def test_equal_records_are_evaluated_once(monkeypatch):
 def test_a_tree_that_loops_is_an_error():
     with pytest.raises(ValueError):
         Forest([node(0, 0, "x", thr=1.0, l=1, r=0, cov=2), node(0, 1, val=0.0, cov=1)]).compile(["x"])
+
+
+def test_shares_are_worked_out_once_for_each_combination(monkeypatch):
+    cf, _ = tiny()
+    X = cf.encode(pa.RecordBatch.from_pydict({"PAY_0": pa.array([0, 3] * 2000, pa.int32()), "AMOUNT": pa.array(range(0, 480_000, 120), pa.float64())}))
+    widths, integrate = [], forest._Paths._integrate
+    monkeypatch.setattr(forest._Paths, "_integrate", lambda paths, met: widths.append(met.shape[2]) or integrate(paths, met))
+    looked_up = cf.contributions(X)
+    assert widths == [4]
+    monkeypatch.setattr(forest, "_TABLE_FEATURES", 0)
+    assert np.array_equal(cf.contributions(X), looked_up) and sum(widths) == 4 + len(X)
