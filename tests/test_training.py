@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from candor.models.forest import Forest
 from candor.operators.scoring import ForestScorer
-from candor.operators import metrics
+from candor.operators import boosting, metrics
 from candor.operators.boosting import fit_boosted
 from candor.operators.importance import variable_importance
 from candor.plans import evaluate, tables, training
@@ -79,3 +79,12 @@ def test_surrogate_leaves_hold_the_mean_of_their_rows(spark, small_dir):
         if kids:
             assert sum(k.rows for k in kids) == r.rows
     assert by_id
+
+
+def test_only_the_smaller_of_two_sibling_nodes_is_added_up(spark, small_dir, monkeypatch):
+    train = tables.train_split(spark, small_dir, labelled=True)
+    added, sums = [], boosting.split_sums
+    monkeypatch.setattr(boosting, "split_sums", lambda trees, growing, slots, level, *rest: added.append((level, slots.max() + 1)) or sums(trees, growing, slots, level, *rest))
+    fit_boosted(train, max_trees=2)
+    assert {level for level, _ in added} == {0, 1, 2, 3}
+    assert all(nodes <= max(1, 2 ** (level - 1)) for level, nodes in added)
