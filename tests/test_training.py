@@ -1,17 +1,19 @@
 """Fitted MLlib models, once exported to tables, score exactly as MLlib does."""
 
+import math
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from candor.models.forest import Forest
-from candor.operators.scoring import ForestScorer
+from candor.operators.scoring import ForestScorer, LinearScorer
 from candor.operators import boosting, metrics
 from candor.operators.boosting import fit_boosted
 from candor.operators.importance import variable_importance
+from candor.operators.training import fit_glm
 from candor.plans import evaluate, tables, training
-from candor.schema import CREDIT
+from candor.schema import CREDIT, FeatureSpec
 
 
 def test_exported_boosted_trees_score_like_mllib(spark, small_dir):
@@ -88,3 +90,24 @@ def test_only_the_smaller_of_two_sibling_nodes_is_added_up(spark, small_dir, mon
     fit_boosted(train, max_trees=2)
     assert {level for level, _ in added} == {0, 1, 2, 3}
     assert all(nodes <= max(1, 2 ** (level - 1)) for level, nodes in added)
+
+
+def test_logistic_fit_is_exact_for_terms_that_go_together(spark):
+    """Made-up rows: two amounts that hardly differ, a level whose rows all default, and NULLs."""
+    rows = spark.range(4000).select(
+        F.when(F.col("id") % 50 == 0, "all").otherwise((F.col("id") % 3).cast("string")).alias("c"),
+        F.when(F.col("id") % 7 != 0, F.pmod(F.hash("id"), F.lit(1000)) * 100.0).alias("a"), "id")
+    rows = rows.withColumn("b", F.col("a") + F.pmod(F.hash("a", "id"), F.lit(100)))
+    chance = F.pmod(F.hash("id", F.lit(1)), F.lit(100)) < 20 + F.coalesce(F.col("a") / 2000, F.lit(0.0))
+    rows = rows.withColumn("y", (chance | (F.col("c") == "all")).cast("int"))
+    spec = FeatureSpec(key="id", label="y", categorical=("c",), numeric=("a", "b"), order=("c", "a", "b"))
+    table = fit_glm(rows, spec)
+    means = {r.feature: r.impute_value for r in table.where("impute_value is not null").collect()}
+    miss = F.col("y") - F.col("p1")
+    centred = [F.avg(miss * (F.coalesce(F.col(f), F.lit(m)) - m) / 30000).alias(f) for f, m in means.items()]
+    scored = LinearScorer.from_coefficients(table, spec).with_scores(rows)
+    assert scored.agg(F.avg(miss), *centred).first() == pytest.approx((0, 0, 0), abs=1e-6)
+    assert all(r.miss == pytest.approx(0, abs=1e-4) for r in scored.groupBy("c").agg(F.avg(miss).alias("miss")).collect())
+    assert all(abs(r.coefficient) < 50 for r in table.collect())
+    only = {r.feature: r.coefficient for r in fit_glm(rows.where("y = 1"), spec).where("level is null").collect()}
+    assert only == {"intercept": math.inf, "a": 0, "b": 0}
