@@ -3,6 +3,7 @@
 import math
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -111,3 +112,18 @@ def test_logistic_fit_is_exact_for_terms_that_go_together(spark):
     assert all(abs(r.coefficient) < 50 for r in table.collect())
     only = {r.feature: r.coefficient for r in fit_glm(rows.where("y = 1"), spec).where("level is null").collect()}
     assert only == {"intercept": math.inf, "a": 0, "b": 0}
+
+
+def test_best_split_over_all_inputs():
+    """Bins made up for the test, as rows and residuals: a number, an ordered and an unordered feature."""
+    inputs = [boosting.Input("x", None, (1.0, 2.0)), boosting.Input("up", ("1", "2", "3")), boosting.Input("c", ("a", "b", "d"), ordered=False)]
+    rows = np.full((3, 5), 10.0)
+    rows[:, 4] = 0
+    flat = np.zeros((3, 5))
+    for k, push, left in ((0, [4, -4, -4, 4, 0], [True, False, False, True]), (1, [4, 4, -4, -4, 0], [True, True, False, False]),
+                          (2, [4, -4, 4, -4, 0], [False, True, False, True])):
+        flat[:] = 0
+        flat[k] = push
+        gain, source, sent = boosting._best_split(rows, flat, inputs)
+        assert source == k and sent.tolist() == left and gain > 0
+    assert boosting._best_split(np.zeros((3, 5)), np.zeros((3, 5)), inputs)[0] == -math.inf
