@@ -5,8 +5,10 @@ import hashlib
 import re
 import zlib
 from collections import defaultdict
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -309,6 +311,23 @@ def test_search_blocks_share_one_index(spark, monkeypatch):
     assert "CoGroup" not in found._jdf.queryExecution().analyzed().toString()
 
 
+def test_search_memory_is_bounded_by_shards(monkeypatch):
+    """Made-up texts: one large batch is searched in small shards, and each query gets one answer for all of them."""
+    texts = [" ".join(f"w{k % m}" for m in range(2, 14)) for k in range(90)]
+    batch = pa.record_batch({"id": pa.array([*range(89), None], pa.int64()), "text": texts})
+    entries = pa.Table.from_batches(search._entry_batches([batch])).rename_columns(["doc_id", "words", "terms", "counts"]).combine_chunks()
+    terms = entries.column("terms").slice(0, 9).combine_chunks()
+    weights = pa.ListArray.from_arrays(terms.offsets, pa.array(1 + np.abs(terms.flatten().to_numpy()) % 7 / 4))
+    block = SimpleNamespace(value=search._numbered_block(pa.table(
+        {"block": pa.array([0] * 9, pa.int32()), "query_id": pa.array(range(9), pa.int64()), "terms": terms, "weights": weights})))
+    answers = lambda: [r for b in search._shard_search(5, 12.0, block)(iter(entries.to_batches())) for r in b.to_pylist()]
+    whole, sizes, postings = answers(), [], search._postings
+    monkeypatch.setattr(search, "SHARD_TERMS", 50)
+    monkeypatch.setattr(search, "_postings", lambda docs, *rest: sizes.append(len(docs.column("terms").combine_chunks().flatten())) or postings(docs, *rest))
+    assert answers() == whole and len(whole) == 9
+    assert len(sizes) > 10 and max(sizes) <= 50
+
+
 def test_toxicity_on_held_out_rows(spark):
     rows = [(k, _text(k, 60) + (" grumblefitz" if k % 4 == 0 else "")) for k in range(240)] + [(999, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
