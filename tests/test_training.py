@@ -5,6 +5,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from candor.models.forest import Forest
@@ -12,6 +13,7 @@ from candor.operators.scoring import ForestScorer, LinearScorer
 from candor.operators import boosting, metrics
 from candor.operators.boosting import fit_boosted
 from candor.operators.importance import variable_importance
+from candor.operators.segments import node_counts
 from candor.operators.training import fit_glm
 from candor.plans import evaluate, tables, training
 from candor.schema import CREDIT, FeatureSpec
@@ -45,6 +47,23 @@ def test_fitting_ends_soon_after_the_best_tree_and_ranks_well(spark, data_root):
     assert (ranked[1], ranked[2]) == ("PAY_0", "PAY_2")
 
 
+def test_covers_count_the_rows_that_scoring_sends_to_each_node(spark, small_dir):
+    train = tables.train_split(spark, small_dir, labelled=True)
+    nodes, _ = fit_boosted(train, max_trees=3)
+    forest = Forest.from_dataframe(nodes)
+    counts = node_counts(spark, ForestScorer(forest), forest, train.select(*CREDIT.features), forest.tree_ids)
+    assert {(r.tree_id, r.node_id): r.cover for r in nodes.collect()} == {(r.tree_id, r.node_id): r.rows for r in counts.collect()}
+
+
+def test_tasks_do_not_grow_with_the_number_of_trees(spark, small_dir, monkeypatch):
+    steps, persist = [], RDD.persist
+    monkeypatch.setattr(RDD, "persist", lambda rdd, *level: steps.append(rdd.toDebugString().count(b"PythonRDD")) or persist(rdd, *level))
+    monkeypatch.setattr(boosting, "RESTART_EVERY", 4, raising=False)
+    train = tables.train_split(spark, small_dir, labelled=True)
+    fit_boosted(train, max_trees=12, max_depth=1)
+    assert len(steps) == 7 and max(steps[3:]) <= max(steps[:3])
+
+
 def test_learner_decides_where_numeric_nulls_go(spark, small_dir):
     """Made-up rows: the default rate rises with the limit, and NULL limits are as bad as the highest or lowest."""
     other = {f: F.lit(1) for f in CREDIT.categorical} | {f: F.lit(1.0) for f in CREDIT.numeric}
