@@ -278,6 +278,7 @@ def test_search_equals_scoring_every_document(spark):
     rows = [(k, paired(k % 290)) for k in range(300)] + [(300, None), (301, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     queries = docs.where("doc_id % 20 = 0").withColumnRenamed("doc_id", "query_id")
+    queries = queries.union(queries.where("query_id % 40 = 0"))  # words that occur in two rows of a query count once
     found = defaultdict(list)
     for r in search.top_documents(docs, queries, k=5).orderBy("query_id", "rank").collect():
         found[r.query_id].append((round(r.score, 6), r.doc_id))
